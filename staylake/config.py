@@ -74,3 +74,13 @@ def dataset_root(spark: SparkSession, tables_dir: str) -> str:
     """A lake root of its own for one input folder, so runs over different inputs never mix."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{lake_root(spark)}/{tag}"
+
+
+def materialize(df):
+    """Writes a frame once to the checkpoint directory and returns it with its lineage cut.
+
+    Used where one job reads the same expensive intermediate several times; a
+    lost executor then re-reads the checkpoint instead of recomputing joins.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.config import dataset_root
-from staylake.operators import cleaning, kpis, overlaps, quality
+from staylake.config import dataset_root, materialize
+from staylake.operators import cleaning, kpis, overlaps, quality, stats
+from staylake.plans import layers, mart
 from staylake.schemas import TABLES, silver_columns
 from staylake.sources.lake import write_layer, read_layer
 from staylake.sources.landing import read_raw
@@ -162,3 +163,168 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, root, "quarantine", "orphan_payments")
 
 
+
+# ---------------------------------------------------------------- booking mart and price-model rows
+
+def mart_rows(spark, tables_dir):
+    return mart.booking_mart(silver_bookings(spark, tables_dir), silver_rooms(spark, tables_dir),
+                             silver_hotels(spark, tables_dir), silver_customers(spark, tables_dir))
+
+
+def training_rows_of(spark, tables_dir):
+    return mart.training_rows(mart.booking_features(mart_rows(spark, tables_dir)))
+
+
+def filtered_rows(spark, tables_dir, exact: bool = True):
+    """IQR-filtered training rows over materialized training rows.
+
+    The training rows are written once as a reliable checkpoint: the quartile
+    subquery, the filter and every later pass of a statistics job then read
+    them instead of running the four-table join again.
+    """
+    return mart.iqr_filter(materialize(training_rows_of(spark, tables_dir)), exact=exact)
+
+
+def booking_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver bookings joined with their room, hotel and customer."""
+    return mart_rows(spark, tables_dir)
+
+
+def booking_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stay, calendar, season, lead-time and per-night price features of every mart row."""
+    return mart.booking_features(mart_rows(spark, tables_dir))
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows fit for price training."""
+    return training_rows_of(spark, tables_dir)
+
+
+def iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows without price outliers (1.5 IQR rule, exact quartiles)."""
+    return filtered_rows(spark, tables_dir)
+
+
+def iqr_filter_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows without price outliers, with approximate quartiles for very large inputs."""
+    return filtered_rows(spark, tables_dir, exact=False)
+
+
+PREVIEW_COLUMNS = ["booking_id", "customer_id", "hotel_id", "room_id", "checkin_date", "checkout_date",
+                   "total_amount", "status", "room_type_desc", "hotel_name", "first_name"]
+
+
+def mart_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The mart rows with the smallest booking ids (a top-n, planned as a per-task top-n and a merge)."""
+    return mart_rows(spark, tables_dir).orderBy("booking_id").limit(n).select(*PREVIEW_COLUMNS)
+
+
+def sample_rows(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of n Silver booking rows for trial runs."""
+    return stats.sample_rows(clean_bookings(spark, tables_dir), n, seed)
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per model input over the filtered rows, inputs with gaps only."""
+    return stats.null_counts(filtered_rows(spark, tables_dir), [*mart.NUMERIC_INPUTS, *mart.CATEGORICAL_INPUTS])
+
+
+def describe_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """count, mean, median, min, max and std of the filtered price."""
+    return stats.describe(filtered_rows(spark, tables_dir), mart.TARGET)
+
+
+def describe_target_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As describe_target with an approximate median."""
+    return stats.describe(filtered_rows(spark, tables_dir), mart.TARGET, exact=False)
+
+
+CORRELATED = ["duration_of_stay", "max_occupancy", "stars", "nights", "days_in_advance"]
+
+
+def target_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of the filtered price with each numeric attribute."""
+    return stats.correlations(filtered_rows(spark, tables_dir), mart.TARGET, CORRELATED)
+
+
+def price_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of the filtered price."""
+    return stats.histogram(filtered_rows(spark, tables_dir), mart.TARGET, bins)
+
+
+def price_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of the filtered price."""
+    return stats.kernel_density(filtered_rows(spark, tables_dir), mart.TARGET, points)
+
+
+def price_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers of the filtered price."""
+    return stats.box_stats(filtered_rows(spark, tables_dir), mart.TARGET)
+
+
+def price_box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers of the filtered price with approximate quartiles."""
+    return stats.box_stats(filtered_rows(spark, tables_dir), mart.TARGET, exact=False)
+
+
+BOX_CATEGORIES = ["room_type_desc", "hotel_country", "season", "status"]
+
+
+def price_box_stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers of the filtered price per level of room type, hotel country, season and status."""
+    return stats.box_stats_by_category(filtered_rows(spark, tables_dir), mart.TARGET, BOX_CATEGORIES) \
+        .orderBy("category", "level")
+
+
+TEST_FRACTION = 0.2
+SPLIT_SEED = 42
+
+
+def split_rows(spark, tables_dir):
+    return stats.hash_split(filtered_rows(spark, tables_dir), "booking_id", TEST_FRACTION, SPLIT_SEED)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each filtered row assigned to train or test by a seeded hash of its booking id."""
+    return split_rows(spark, tables_dir).select("booking_id", "split")
+
+
+# ---------------------------------------------------------------- layer stages
+
+def _layer_exists(spark: SparkSession, root: str, layer: str, names) -> bool:
+    try:
+        for n in names:
+            read_layer(spark, root, layer, n).schema
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+    return True
+
+
+def bronze_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the raw tables of ``tables_dir`` in Bronze; one row per table with rows and columns."""
+    return layers.run_bronze(spark, tables_dir, dataset_root(spark, tables_dir))
+
+
+def silver_transformation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleans Bronze into Silver (landing Bronze first if it is not there); rows in and out per table."""
+    root = dataset_root(spark, tables_dir)
+    if not _layer_exists(spark, root, layers.BRONZE, TABLES):
+        layers.run_bronze(spark, tables_dir, root)
+    return layers.run_silver(spark, root)
+
+
+def gold_kpi_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computes and writes the Gold KPIs from Silver (building earlier layers first if missing)."""
+    root = dataset_root(spark, tables_dir)
+    if not _layer_exists(spark, root, layers.SILVER, ("bookings", "payments", "customers")):
+        if not _layer_exists(spark, root, layers.BRONZE, TABLES):
+            layers.run_bronze(spark, tables_dir, root)
+        layers.run_silver(spark, root)
+    return layers.run_gold(spark, root)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing to Bronze to Silver to Gold as one job; rows per layer and table."""
+    return layers.run_refresh(spark, tables_dir, dataset_root(spark, tables_dir))
