@@ -17,6 +17,7 @@ from staylake.plans import layers, mart
 from staylake.schemas import TABLES, silver_columns
 from staylake.sources.lake import write_layer, read_layer
 from staylake.sources.landing import read_raw
+from staylake.streaming import incremental
 
 
 # ---------------------------------------------------------------- inputs
@@ -328,3 +329,27 @@ def gold_kpi_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing to Bronze to Silver to Gold as one job; rows per layer and table."""
     return layers.run_refresh(spark, tables_dir, dataset_root(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def bronze_incremental_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests landing files into Bronze as they arrive, each exactly once."""
+    return incremental.ingest_bronze_incremental(spark, tables_dir, dataset_root(spark, tables_dir))
+
+
+def daily_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold daily revenue kept current from a stream of bookings."""
+    return incremental.daily_revenue_stream(spark, tables_dir, dataset_root(spark, tables_dir))
+
+
+def payment_flags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments flagged against Silver bookings as they arrive, appended to Silver payments."""
+    return incremental.payment_flags_stream(spark, tables_dir, dataset_root(spark, tables_dir),
+                                            silver_bookings(spark, tables_dir)) \
+        .select(*silver_columns("payments"))
+
+
+def overbooking_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overbooking alerts raised as bookings arrive, against every earlier stay of the room."""
+    return incremental.overbooking_alerts_stream(spark, tables_dir, dataset_root(spark, tables_dir))
