@@ -34,7 +34,11 @@ class ForestParams:
     feature_subset_strategy: str = "all"
     max_bins: int = 32
     seed: int = 42
-    max_memory_mb: int = 1024
+    max_memory_mb: int = 512
+    # Training rows per partition. The forest builds dense per-node histograms in
+    # every partition and shuffles them at each level, so fewer, fuller
+    # partitions cut that traffic; the count never exceeds the cluster's cores.
+    rows_per_partition: int = 40_000
 
 
 @dataclass
@@ -85,7 +89,11 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
     config = config or ModelConfig()
     params = params or ForestParams()
     checkpoint_dir(train.sparkSession)
-    rows = train.withColumn("_label", F.col(config.target).cast("double")).persist()
+    spark = train.sparkSession
+    labelled = train.withColumn("_label", F.col(config.target).cast("double"))
+    n = labelled.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // params.rows_per_partition)))
+    rows = labelled.repartition(parts).persist()
     try:
         forest = RandomForestRegressor(
             featuresCol=FEATURES, labelCol="_label", predictionCol=PREDICTION,
