@@ -133,6 +133,11 @@ def payment_reconciliation_by_booking(spark: SparkSession, tables_dir: str) -> D
                                                   silver_payments(spark, tables_dir))
 
 
+def hotel_occupancy_by_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms occupied by confirmed stays per hotel and night, and the occupancy rate."""
+    return kpis.hotel_occupancy_by_night(silver_bookings(spark, tables_dir), silver_rooms(spark, tables_dir))
+
+
 def overbooking_conflict_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of a room's overlapping stays."""
     return overlaps.conflict_groups(overbooking_alerts(spark, tables_dir))

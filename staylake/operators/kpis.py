@@ -157,3 +157,31 @@ __all__ = [
     "KPI_NAMES", "daily_revenue", "cancellation_rate_by_source", "collection_rate_by_hotel",
     "customer_value", "kpi_summary", "payment_reconciliation_by_booking", "booking_hotels",
 ]
+
+
+def hotel_occupancy_by_night(bookings: DataFrame, rooms: DataFrame, status: str = STATUS_CONFIRMED) -> DataFrame:
+    """Rooms occupied per hotel and night, against the rooms the hotel owns.
+
+    A stay with the given status occupies its room on every night from check-in
+    to the night before check-out. The hotel is the room's owner (Silver rooms),
+    so occupied rooms never exceed the rooms counted; a room booked twice on a
+    night counts once. Only nights with an occupied room appear.
+
+    Stays join their room first (one row per booking row), then expand into
+    nights; distinct (hotel, night, room) triples are combined in every map
+    task before the shuffle, so a hotel's many nights spread over tasks.
+    """
+    owned = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    stays = (bookings.filter((F.col("status") == F.lit(status)) & F.col("room_id").isNotNull()
+                             & (F.col("checkout_date") > F.col("checkin_date")))
+             .select("room_id", "checkin_date", "checkout_date")
+             .join(rooms.select("room_id", "hotel_id"), "room_id"))
+    nights = stays.select("hotel_id", "room_id",
+                          F.explode(F.sequence(F.col("checkin_date"),
+                                               F.date_sub(F.col("checkout_date"), 1))).alias("night"))
+    occupied = (nights.distinct()
+                .groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("occupied_rooms")))
+    return (occupied.join(owned, "hotel_id")
+            .select("hotel_id", "night", "occupied_rooms", "rooms",
+                    (F.col("occupied_rooms").cast("double") * F.lit(100.0) / F.col("rooms")).alias("occupancy_pct"))
+            .orderBy("hotel_id", "night"))
