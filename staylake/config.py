@@ -10,6 +10,7 @@ cut with reliable checkpoints in that same directory.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -77,10 +78,13 @@ def dataset_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def materialize(df):
-    """Writes a frame once to the checkpoint directory and returns it with its lineage cut.
+    """Writes a frame once as a Parquet table in the checkpoint directory and reads it back.
 
-    Used where one job reads the same expensive intermediate several times; a
-    lost executor then re-reads the checkpoint instead of recomputing joins.
+    Used where one job reads the same expensive intermediate several times: the
+    lineage is cut, later passes read only the columns they need, and a lost
+    executor re-reads the table instead of recomputing joins.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staylake-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -34,7 +34,7 @@ class ForestParams:
     feature_subset_strategy: str = "all"
     max_bins: int = 32
     seed: int = 42
-    max_memory_mb: int = 512
+    max_memory_mb: int = 256
     # Training rows per partition. The forest builds dense per-node histograms in
     # every partition and shuffles them at each level, so fewer, fuller
     # partitions cut that traffic; the count never exceeds the cluster's cores.

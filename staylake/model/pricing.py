@@ -19,6 +19,7 @@ from staylake.model import evaluation as ev
 from staylake.model.price_model import (FEATURES, PREDICTION, ForestParams, ModelConfig, feature_importance,
                                         fit_price_model, load_model, save_model, score)
 from staylake.operators import stats
+from staylake.operators.cleaning import select_available
 from staylake.plans import mart
 from staylake.sources.lake import read_layer, write_layer
 
@@ -128,7 +129,7 @@ def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every filtered booking and writes bookings_with_predictions to Gold (overwriting)."""
-    out = scored_rows(spark, tables_dir).select(*SCORED_COLUMNS)
+    out = select_available(scored_rows(spark, tables_dir), SCORED_COLUMNS)
     root = dataset_root(spark, tables_dir)
     write_layer(out, root, "gold", "bookings_with_predictions")
     return read_layer(spark, root, "gold", "bookings_with_predictions")

@@ -146,3 +146,9 @@ def silver_projection(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> D
     """The Silver columns of a table in declared order, plus any columns named in ``keep``."""
     cols = [f.name for f in SILVER_SCHEMAS[name].fields]
     return df.select(*cols, *[c for c in keep if c in df.columns])
+
+
+def select_available(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Projects the requested columns that exist, in the requested order, and ignores the rest."""
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])

@@ -217,3 +217,20 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     order = Window.partitionBy(*cols).orderBy("_j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keyed = copies.withColumn("_key", -F.expm1(F.sum(step).over(order)))
     return keyed.orderBy("_key", *cols).limit(n).select(*cols)
+
+
+def standardize(df: DataFrame, columns: list[str], suffix: str = "_z") -> DataFrame:
+    """Adds z-scores of each column using its mean and population deviation over ``df``.
+
+    The means and deviations are one scalar subquery; a constant column keeps
+    scale 1, so its z-scores are 0.
+    """
+    s = df.agg(F.struct(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
+                        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)])
+               ).scalar()
+    out = {}
+    for i, c in enumerate(columns):
+        sd = s.getField(f"s{i}")
+        scale = F.when(sd > 0, sd).otherwise(F.lit(1.0))
+        out[f"{c}{suffix}"] = (F.col(c).cast("double") - s.getField(f"m{i}")) / scale
+    return df.withColumns(out)

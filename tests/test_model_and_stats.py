@@ -135,3 +135,26 @@ def test_normality_and_metrics_formulas(spark):
     skew, kurt = m3 / m2 ** 1.5, m4 / m2 ** 2 - 3
     jb = n / 6 * (skew ** 2 + kurt ** 2 / 4)
     assert (got.skewness, got.kurtosis, got.jb, got.p_value) == pytest.approx((skew, kurt, jb, math.exp(-jb / 2)))
+
+
+def test_metrics_agree_with_regression_evaluator(spark, split, model):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    scored = score(model, split.filter("split = 'test'")).withColumn("y", F.col("total_amount").cast("double"))
+    m = ev.regression_metrics(scored.withColumn("split", F.lit("test")), "y", "predicted_price").first()
+    for metric, value in (("r2", m.r2), ("rmse", m.rmse), ("mae", m.mae)):
+        expected = RegressionEvaluator(labelCol="y", predictionCol="predicted_price", metricName=metric).evaluate(scored)
+        assert value == pytest.approx(expected, rel=1e-9)
+
+
+def test_standardize_uses_population_deviation(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (6.0,)], "x double")
+    got = [r.x_z for r in stats.standardize(df, ["x"]).orderBy("x").collect()]
+    mean = 3.0
+    sd = statistics.pstdev([1.0, 2.0, 3.0, 6.0])
+    assert got == pytest.approx([(v - mean) / sd for v in (1.0, 2.0, 3.0, 6.0)])
+
+
+def test_select_available_ignores_missing(spark):
+    from staylake.operators.cleaning import select_available
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert select_available(df, ["b", "country", "a"]).columns == ["b", "a"]
