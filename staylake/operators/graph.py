@@ -3,9 +3,9 @@
 Alternates the large-star and small-star operations of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 few shuffles over the edges; the number of rounds grows with the logarithm of
-the component size. The edge set of every round is written as a reliable
-checkpoint, which cuts the lineage and lets a lost executor recover from the
-last round instead of the first.
+the component size. The edge set of every round is written as a table in the
+checkpoint folder, which cuts the lineage and lets a lost executor recover
+from the last round instead of the first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.config import checkpoint_dir
+from staylake.config import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -51,15 +51,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     stable name for the component. Node values may be of any orderable type,
     structs included. Raises if the rounds do not settle within ``max_rounds``.
     """
-    checkpoint_dir(edges.sparkSession)
-    current = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-               .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-               .distinct()
-               .checkpoint())
+    current = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                          .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+                          .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                          .distinct())
     previous_sig = None
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = materialize(_small_star(_large_star(current)))
         # A round that leaves the edge set unchanged has settled: compare size and a content hash.
         row = nxt.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
         sig = (row["n"], row["h"])

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.config import materialize
 from staylake.operators.graph import connected_components
 
 PAIR_COLUMNS = ["room_id", "booking_id_1", "booking_id_2", "overlap_start", "overlap_end"]
@@ -104,6 +105,7 @@ def conflict_groups(alerts: DataFrame) -> DataFrame:
     Each group is named by its smallest booking id and reports how many distinct
     bookings and alert pairs it holds and the span its alerts cover.
     """
+    alerts = materialize(alerts.select(*PAIR_COLUMNS).distinct())
     edges = (alerts.select("room_id", "booking_id_1", "booking_id_2").distinct()
              .select(F.struct("room_id", F.col("booking_id_1").alias("booking_id")).alias("src"),
                      F.struct("room_id", F.col("booking_id_2").alias("booking_id")).alias("dst")))
