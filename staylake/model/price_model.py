@@ -10,11 +10,12 @@ of the stored ``PipelineModel``, so a reloaded model scores raw feature rows.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ class ForestParams:
     # every partition and shuffles them at each level, so fewer, fuller
     # partitions cut that traffic; the count never exceeds the cluster's cores.
     rows_per_partition: int = 40_000
+    # At most this many forests grow at once when partitions leave cores idle.
+    max_parallel_forests: int = 8
 
 
 @dataclass
@@ -83,69 +86,131 @@ def encoding_stages(train: DataFrame, config: ModelConfig) -> list:
     return [_standardize_stage(train, config.numeric, config.categorical), indexer, encoder, assembler]
 
 
+@dataclass
+class PriceModel:
+    """A fitted price model: the input encoding and the forest's trees.
+
+    The trees may be held as several MLlib forests grown side by side; a forest
+    predicts the mean over its trees, so the model predicts the tree-count
+    weighted mean of its forests, which is the mean over all its trees.
+    """
+    encoder: PipelineModel
+    forests: list
+    config: ModelConfig
+
+    @property
+    def tree_counts(self) -> list[int]:
+        return [f.getNumTrees for f in self.forests]
+
+
+def _split_trees(total: int, parts: int) -> list[int]:
+    base, extra = divmod(total, parts)
+    return [base + (1 if i < extra else 0) for i in range(parts) if base + (1 if i < extra else 0) > 0]
+
+
 def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
-                    params: ForestParams | None = None) -> PipelineModel:
-    """Fits encoding and forest on the training rows (target cast to double)."""
+                    params: ForestParams | None = None) -> PriceModel:
+    """Fits the encoding, then grows the forest on the encoded training rows (target as double).
+
+    Training rows are laid out in partitions of about ``rows_per_partition``
+    rows. When that leaves cores idle, the trees are grown as several smaller
+    forests at once (concurrent Spark jobs over the same cached rows), with
+    seeds ``seed``, ``seed + 1``, ... Together they are one forest of
+    ``num_trees`` trees.
+    """
     config = config or ModelConfig()
     params = params or ForestParams()
-    checkpoint_dir(train.sparkSession)
     spark = train.sparkSession
+    checkpoint_dir(spark)
     labelled = train.withColumn("_label", F.col(config.target).cast("double"))
     n = labelled.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // params.rows_per_partition)))
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(1, min(cores, -(-n // params.rows_per_partition)))
     rows = labelled.repartition(parts).persist()
+    encoded = None
     try:
-        forest = RandomForestRegressor(
-            featuresCol=FEATURES, labelCol="_label", predictionCol=PREDICTION,
-            numTrees=params.num_trees, maxDepth=params.max_depth,
-            minInstancesPerNode=params.min_instances_per_node,
-            featureSubsetStrategy=params.feature_subset_strategy, maxBins=params.max_bins,
-            seed=params.seed, maxMemoryInMB=params.max_memory_mb,
-            cacheNodeIds=True, checkpointInterval=10)
-        model = Pipeline(stages=[*encoding_stages(rows, config), forest]).fit(rows)
+        encoder = Pipeline(stages=encoding_stages(rows, config)).fit(rows)
+        encoded = encoder.transform(rows).select(FEATURES, "_label").persist()
+        sizes = _split_trees(params.num_trees, max(1, min(params.max_parallel_forests, cores // parts)))
+
+        def grow(i: int):
+            forest = RandomForestRegressor(
+                featuresCol=FEATURES, labelCol="_label", predictionCol=f"_tree_mean_{i}",
+                numTrees=sizes[i], maxDepth=params.max_depth,
+                minInstancesPerNode=params.min_instances_per_node,
+                featureSubsetStrategy=params.feature_subset_strategy, maxBins=params.max_bins,
+                seed=params.seed + i, maxMemoryInMB=params.max_memory_mb,
+                cacheNodeIds=True, checkpointInterval=10)
+            return forest.fit(encoded)
+
+        if len(sizes) == 1:
+            forests = [grow(0)]
+        else:
+            with ThreadPoolExecutor(max_workers=len(sizes)) as pool:
+                forests = list(pool.map(grow, range(len(sizes))))
     finally:
+        if encoded is not None:
+            encoded.unpersist()
         rows.unpersist()
-    return model
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Adds ``predicted_price``; the encoding's helper columns are dropped again."""
-    out = model.transform(rows)
-    helpers = [c for c in out.columns if "__" in c or c == FEATURES]
+    return PriceModel(encoder, forests, config)
+
+
+def score(model: PriceModel, rows: DataFrame) -> DataFrame:
+    """Adds ``predicted_price``, the mean over all trees; the encoding's helper columns are dropped."""
+    out = model.encoder.transform(rows)
+    counts = model.tree_counts
+    for i, forest in enumerate(model.forests):
+        out = forest.setPredictionCol(f"_tree_mean_{i}").transform(out)
+    total = float(sum(counts))
+    mean = sum((F.col(f"_tree_mean_{i}") * F.lit(float(c)) for i, c in enumerate(counts)), F.lit(0.0)) / F.lit(total)
+    out = out.withColumn(PREDICTION, mean)
+    helpers = [c for c in out.columns if "__" in c or c == FEATURES or c.startswith("_tree_mean_")]
     return out.drop(*helpers)
 
 
-def feature_names(model: PipelineModel, config: ModelConfig) -> list[str]:
+def feature_names(model: PriceModel) -> list[str]:
     """Names of the encoded inputs: numeric names, then ``column_level`` per one-hot slot."""
-    indexer = next(s for s in model.stages if hasattr(s, "labelsArray"))
-    names = list(config.numeric)
-    for c, labels in zip(config.categorical, indexer.labelsArray):
+    indexer = next(s for s in model.encoder.stages if hasattr(s, "labelsArray"))
+    names = list(model.config.numeric)
+    for c, labels in zip(model.config.categorical, indexer.labelsArray):
         names += [f"{c}_{label}" for label in labels]
     return names
 
 
-def feature_importance(model: PipelineModel, config: ModelConfig) -> list[tuple[str, float]]:
-    """(feature, impurity importance) sorted by importance descending, ties by name."""
-    forest = model.stages[-1]
-    weights = forest.featureImportances.toArray().tolist()
-    pairs = list(zip(feature_names(model, config), [float(w) for w in weights]))
+def feature_importance(model: PriceModel) -> list[tuple[str, float]]:
+    """(feature, impurity importance) sorted by importance descending, ties by name.
+
+    Each forest's importances average its trees' normalized importances, so the
+    tree-count weighted mean over forests is the average over all trees.
+    """
+    counts = model.tree_counts
+    total = float(sum(counts))
+    weights = None
+    for forest, c in zip(model.forests, counts):
+        w = forest.featureImportances.toArray() * (c / total)
+        weights = w if weights is None else weights + w
+    norm = float(weights.sum()) or 1.0
+    pairs = list(zip(feature_names(model), [float(w) / norm for w in weights]))
     return sorted(pairs, key=lambda p: (-p[1], p[0]))
 
 
-def importance_frame(spark: SparkSession, model: PipelineModel, config: ModelConfig) -> DataFrame:
-    return spark.createDataFrame(feature_importance(model, config), "feature string, importance double")
+def importance_frame(spark: SparkSession, model: PriceModel) -> DataFrame:
+    return spark.createDataFrame(feature_importance(model), "feature string, importance double")
 
 
-def save_model(model: PipelineModel, config: ModelConfig, path: str) -> None:
-    """Stores the fitted pipeline and its column configuration side by side."""
+def save_model(model: PriceModel, path: str) -> None:
+    """Stores the encoding, every forest and the column configuration under ``path``."""
     spark = SparkSession.getActiveSession()
-    model.write().overwrite().save(f"{path}/pipeline")
-    cfg = {**asdict(config), "combined": config.combined}
+    model.encoder.write().overwrite().save(f"{path}/encoder")
+    for i, forest in enumerate(model.forests):
+        forest.write().overwrite().save(f"{path}/forest_{i}")
+    cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests)}
     spark.createDataFrame([(json.dumps(cfg),)], "config string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/config")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, ModelConfig]:
-    model = PipelineModel.load(f"{path}/pipeline")
+def load_model(spark: SparkSession, path: str) -> PriceModel:
     cfg = json.loads(spark.read.text(f"{path}/config").first()[0])
-    return model, ModelConfig(numeric=cfg["numeric"], categorical=cfg["categorical"], target=cfg["target"])
+    config = ModelConfig(numeric=cfg["numeric"], categorical=cfg["categorical"], target=cfg["target"])
+    forests = [RandomForestRegressionModel.load(f"{path}/forest_{i}") for i in range(cfg["forests"])]
+    return PriceModel(PipelineModel.load(f"{path}/encoder"), forests, config)

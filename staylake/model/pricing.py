@@ -38,9 +38,9 @@ def _metrics_path(spark, tables_dir):
     return f"{model_path(spark, tables_dir)}/metrics"
 
 
-def _scored(model, config, rows: DataFrame) -> DataFrame:
+def _scored(model, rows: DataFrame) -> DataFrame:
     out = score(model, rows)
-    actual = F.col(config.target).cast("double")
+    actual = F.col(model.config.target).cast("double")
     diff = actual - F.col(PREDICTION)
     return out.withColumns({
         "total_amount": actual,
@@ -69,10 +69,10 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
     try:
         model = fit_price_model(rows.filter(F.col("split") == "train"), config, params)
         path = model_path(spark, tables_dir)
-        save_model(model, config, path)
-        scored = _scored(model, config, rows)
+        save_model(model, path)
+        scored = _scored(model, rows)
         metrics = ev.regression_metrics(scored, "total_amount", PREDICTION).persist()
-        record = _metrics_record(spark, metrics, feature_importance(model, config))
+        record = _metrics_record(spark, metrics, feature_importance(model))
         record.write.mode("overwrite").parquet(f"{path}/metrics")
         metrics.unpersist()
     finally:
@@ -88,7 +88,7 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
 
 
 def stored_model(spark: SparkSession, tables_dir: str):
-    """The stored model and configuration for this input; trains and stores one first if there is none."""
+    """The stored model for this input; trains and stores one first if there is none."""
     path = model_path(spark, tables_dir)
     try:
         spark.read.parquet(f"{path}/metrics").schema
@@ -105,8 +105,8 @@ def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     The scored rows are materialized as a checkpoint: evaluation jobs read them
     several times (quantiles, then aggregates), and the forest runs only once.
     """
-    model, config = stored_model(spark, tables_dir)
-    return materialize(_scored(model, config, jobs.split_rows(spark, tables_dir)))
+    model = stored_model(spark, tables_dir)
+    return materialize(_scored(model, jobs.split_rows(spark, tables_dir)))
 
 
 def _test_rows(spark, tables_dir) -> DataFrame:
@@ -137,21 +137,18 @@ def price_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reloads the stored model and scores every feature row whose numeric inputs are all known."""
-    model, config = stored_model(spark, tables_dir)
+    model = stored_model(spark, tables_dir)
     rows = mart.booking_features(jobs.mart_rows(spark, tables_dir))
     known = F.lit(True)
-    for c in config.numeric:
+    for c in model.config.numeric:
         known = known & F.col(c).isNotNull()
     return score(model, rows.filter(known)).select("booking_id", PREDICTION)
 
 
 def model_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encoded input vector of every filtered row, as an array of doubles, with its split."""
-    model, _ = stored_model(spark, tables_dir)
-    encoder = model.stages[:-1]
-    out = jobs.split_rows(spark, tables_dir)
-    for stage in encoder:
-        out = stage.transform(out)
+    model = stored_model(spark, tables_dir)
+    out = model.encoder.transform(jobs.split_rows(spark, tables_dir))
     return out.select("booking_id", "split", vector_to_array(F.col(FEATURES)).alias("features"))
 
 

@@ -34,7 +34,7 @@ def test_model_beats_mean_predictor(spark, split, model):
 
 
 def test_importances_sum_to_one_and_name_levels(model):
-    imp = feature_importance(model, ModelConfig())
+    imp = feature_importance(model)
     assert math.isclose(sum(w for _, w in imp), 1.0, abs_tol=1e-6)
     names = [n for n, _ in imp]
     assert "duration_of_stay" in names and "is_weekend_1" in names and "season_Summer" in names
@@ -43,9 +43,9 @@ def test_importances_sum_to_one_and_name_levels(model):
 
 def test_unseen_level_scores_and_reload_predicts_the_same(spark, split, model, tmp_path):
     path = str(tmp_path / "model")
-    save_model(model, ModelConfig(), path)
-    reloaded, config = load_model(spark, path)
-    assert config.numeric == ModelConfig().numeric
+    save_model(model, path)
+    reloaded = load_model(spark, path)
+    assert reloaded.config.numeric == ModelConfig().numeric and reloaded.tree_counts == model.tree_counts
     rows = split.limit(20).withColumn("room_type_desc", F.lit("Penthouse")).withColumn("stars", F.lit(None).cast("int"))
     a = {r.booking_id: r.predicted_price for r in score(model, rows).collect()}
     b = {r.booking_id: r.predicted_price for r in score(reloaded, rows).collect()}
@@ -137,6 +137,19 @@ def test_normality_and_metrics_formulas(spark):
     assert (got.skewness, got.kurtosis, got.jb, got.p_value) == pytest.approx((skew, kurt, jb, math.exp(-jb / 2)))
 
 
+def test_forest_of_forests_predicts_the_mean_over_all_trees(spark, split, model):
+    assert sum(model.tree_counts) == SMALL.num_trees
+    rows = split.limit(50)
+    combined = {r.booking_id: r.predicted_price for r in score(model, rows).collect()}
+    encoded = model.encoder.transform(rows)
+    per_tree = []
+    for forest in model.forests:
+        for tree in forest.trees:
+            per_tree.append({r.booking_id: r.p for r in tree.setPredictionCol("p").transform(encoded).collect()})
+    for key, value in combined.items():
+        assert value == pytest.approx(sum(t[key] for t in per_tree) / len(per_tree))
+
+
 def test_metrics_agree_with_regression_evaluator(spark, split, model):
     from pyspark.ml.evaluation import RegressionEvaluator
     scored = score(model, split.filter("split = 'test'")).withColumn("y", F.col("total_amount").cast("double"))
