@@ -37,9 +37,10 @@ class ForestParams:
     seed: int = 42
     max_memory_mb: int = 256
     # Training rows per partition. The forest builds dense per-node histograms in
-    # every partition and shuffles them at each level, so fewer, fuller
-    # partitions cut that traffic; the count never exceeds the cluster's cores.
-    rows_per_partition: int = 40_000
+    # every partition and merges them at each level, so fewer, fuller partitions
+    # cut that traffic; this bounds the rows (and bagging weights) a task holds.
+    # The count never exceeds the cluster's cores; idle cores grow more forests.
+    rows_per_partition: int = 150_000
     # At most this many forests grow at once when partitions leave cores idle.
     max_parallel_forests: int = 8
 
@@ -156,7 +157,15 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
 
 
 def score(model: PriceModel, rows: DataFrame) -> DataFrame:
-    """Adds ``predicted_price``, the mean over all trees; the encoding's helper columns are dropped."""
+    """Adds ``predicted_price``, the mean over all trees; the encoding's helper columns are dropped.
+
+    Walking hundreds of deep trees is the expensive part of scoring, so an
+    input with fewer partitions than the cluster has cores is spread over
+    them first.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
     out = model.encoder.transform(rows)
     counts = model.tree_counts
     for i, forest in enumerate(model.forests):
@@ -202,8 +211,12 @@ def save_model(model: PriceModel, path: str) -> None:
     """Stores the encoding, every forest and the column configuration under ``path``."""
     spark = SparkSession.getActiveSession()
     model.encoder.write().overwrite().save(f"{path}/encoder")
-    for i, forest in enumerate(model.forests):
-        forest.write().overwrite().save(f"{path}/forest_{i}")
+
+    def write(i: int) -> None:
+        model.forests[i].write().overwrite().save(f"{path}/forest_{i}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(model.forests))) as pool:
+        list(pool.map(write, range(len(model.forests))))
     cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests)}
     spark.createDataFrame([(json.dumps(cfg),)], "config string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/config")
@@ -212,5 +225,7 @@ def save_model(model: PriceModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> PriceModel:
     cfg = json.loads(spark.read.text(f"{path}/config").first()[0])
     config = ModelConfig(numeric=cfg["numeric"], categorical=cfg["categorical"], target=cfg["target"])
-    forests = [RandomForestRegressionModel.load(f"{path}/forest_{i}") for i in range(cfg["forests"])]
+    with ThreadPoolExecutor(max_workers=max(1, cfg["forests"])) as pool:
+        forests = list(pool.map(lambda i: RandomForestRegressionModel.load(f"{path}/forest_{i}"),
+                                range(cfg["forests"])))
     return PriceModel(PipelineModel.load(f"{path}/encoder"), forests, config)

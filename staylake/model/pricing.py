@@ -70,7 +70,7 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
         model = fit_price_model(rows.filter(F.col("split") == "train"), config, params)
         path = model_path(spark, tables_dir)
         save_model(model, path)
-        scored = _scored(model, rows)
+        scored = materialize(_scored(model, rows))
         metrics = ev.regression_metrics(scored, "total_amount", PREDICTION).persist()
         record = _metrics_record(spark, metrics, feature_importance(model))
         record.write.mode("overwrite").parquet(f"{path}/metrics")
