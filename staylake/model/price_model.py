@@ -24,6 +24,8 @@ from staylake.plans.mart import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 
 PREDICTION = "predicted_price"
 FEATURES = "features"
+# Version of the stored model's folder layout (encoding pipeline, forests, configuration).
+STORAGE_LAYOUT = 2
 
 
 @dataclass
@@ -217,11 +219,22 @@ def save_model(model: PriceModel, path: str) -> None:
 
     with ThreadPoolExecutor(max_workers=max(1, len(model.forests))) as pool:
         list(pool.map(write, range(len(model.forests))))
-    cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests)}
+    cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests),
+           "layout": STORAGE_LAYOUT}
     spark.createDataFrame([(json.dumps(cfg),)], "config string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/config")
 
 
+def stored_layout(spark: SparkSession, path: str) -> int | None:
+    """The storage layout version of a stored model, or None when there is no readable model."""
+    try:
+        return json.loads(spark.read.text(f"{path}/config").first()[0]).get("layout")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or isinstance(exc, ValueError):
+            return None
+        raise
+
+
 def load_model(spark: SparkSession, path: str) -> PriceModel:
     cfg = json.loads(spark.read.text(f"{path}/config").first()[0])
     config = ModelConfig(numeric=cfg["numeric"], categorical=cfg["categorical"], target=cfg["target"])

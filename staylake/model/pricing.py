@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from staylake import jobs
 from staylake.config import dataset_root, materialize
 from staylake.model import evaluation as ev
-from staylake.model.price_model import (FEATURES, PREDICTION, ForestParams, ModelConfig, feature_importance,
-                                        fit_price_model, load_model, save_model, score)
+from staylake.model.price_model import (FEATURES, PREDICTION, STORAGE_LAYOUT, ForestParams, ModelConfig,
+                                        feature_importance, fit_price_model, load_model, save_model, score,
+                                        stored_layout)
 from staylake.operators import stats
 from staylake.operators.cleaning import select_available
 from staylake.plans import mart
@@ -90,11 +91,15 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
 def stored_model(spark: SparkSession, tables_dir: str):
     """The stored model for this input; trains and stores one first if there is none."""
     path = model_path(spark, tables_dir)
-    try:
-        spark.read.parquet(f"{path}/metrics").schema
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    complete = stored_layout(spark, path) == STORAGE_LAYOUT
+    if complete:
+        try:
+            spark.read.parquet(f"{path}/metrics").schema
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            complete = False
+    if not complete:
         train_and_store(spark, tables_dir)
     return load_model(spark, path)
 
