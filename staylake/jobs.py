@@ -9,7 +9,6 @@ root of ``staylake.config`` in a folder of their own for that input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylake.config import dataset_root, materialize
 from staylake.operators import cleaning, kpis, overlaps, quality, stats
