@@ -130,10 +130,16 @@ def clean_payments(payments: DataFrame, bookings_clean: DataFrame) -> DataFrame:
     no total (unknown booking, null id, or a null or nulled total).
     ``dq_over_amount``: the amount exceeds that total; false when either is null.
     """
-    df = typed(payments, "payments")
-    totals = booking_totals(bookings_clean).withColumnRenamed("total_amount", "_booking_total")
-    joined = lookup_join(df, totals, "booking_id", "payment_id")
-    return (joined
+    return flag_payments(typed(payments, "payments"), booking_totals(bookings_clean))
+
+
+def flag_payments(payments: DataFrame, totals: DataFrame) -> DataFrame:
+    """The payment rules against a booking_id -> total_amount lookup (one row per booking).
+
+    Works on batch and streaming payments alike; the lookup is the static side.
+    """
+    lookup = totals.withColumnRenamed("total_amount", "_booking_total")
+    return (lookup_join(payments, lookup, "booking_id", "payment_id")
             .withColumns({
                 "currency": C.allowlist_or_null("currency", VALID_CURRENCIES),
                 "dq_orphan": F.col("_booking_total").isNull(),

@@ -108,14 +108,8 @@ def payment_flags_stream(spark: SparkSession, landing_dir: str, root: str, silve
     """
     lookup_path = f"{root}/silver_stream/_booking_totals"
     cleaning.booking_totals(silver_bookings).write.mode("overwrite").parquet(lookup_path)
-    totals = spark.read.parquet(lookup_path).withColumnRenamed("total_amount", "_booking_total")
     payments = cleaning.typed(landing_stream(spark, landing_dir, "payments", max_files), "payments")
-    flagged = (cleaning.lookup_join(payments, totals, "booking_id", "payment_id")
-               .withColumns({
-                   "currency": F.when(F.col("currency").isin("EUR", "USD", "GBP"), F.col("currency")),
-                   "dq_orphan": F.col("_booking_total").isNull(),
-                   "dq_over_amount": F.coalesce(F.col("amount") > F.col("_booking_total"), F.lit(False)),
-               }).drop("_booking_total"))
+    flagged = cleaning.flag_payments(payments, spark.read.parquet(lookup_path))
     out = f"{root}/silver_stream/payments"
     _run(flagged.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", f"{root}/_streams/payment_flags")
