@@ -10,6 +10,7 @@ of the stored ``PipelineModel``, so a reloaded model scores raw feature rows.
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
@@ -220,15 +221,15 @@ def save_model(model: PriceModel, path: str) -> None:
     with ThreadPoolExecutor(max_workers=max(1, len(model.forests))) as pool:
         list(pool.map(write, range(len(model.forests))))
     cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests),
-           "layout": STORAGE_LAYOUT}
+           "layout": STORAGE_LAYOUT, "model_id": uuid.uuid4().hex}
     spark.createDataFrame([(json.dumps(cfg),)], "config string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/config")
 
 
-def stored_layout(spark: SparkSession, path: str) -> int | None:
-    """The storage layout version of a stored model, or None when there is no readable model."""
+def stored_config(spark: SparkSession, path: str) -> dict | None:
+    """The stored model's configuration record, or None when there is no readable model."""
     try:
-        return json.loads(spark.read.text(f"{path}/config").first()[0]).get("layout")
+        return json.loads(spark.read.text(f"{path}/config").first()[0])
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or isinstance(exc, ValueError):
             return None

@@ -17,8 +17,8 @@ from staylake import jobs
 from staylake.config import dataset_root, materialize
 from staylake.model import evaluation as ev
 from staylake.model.price_model import (FEATURES, PREDICTION, STORAGE_LAYOUT, ForestParams, ModelConfig,
-                                        feature_importance, fit_price_model, load_model, save_model, score,
-                                        stored_layout)
+                                        PriceModel, feature_importance, fit_price_model, load_model, save_model,
+                                        score, stored_config)
 from staylake.operators import stats
 from staylake.operators.cleaning import select_available
 from staylake.plans import mart
@@ -88,30 +88,53 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
                      F.col("test_mae").alias("mae")))).alias("m")).select("m.*")
 
 
-def stored_model(spark: SparkSession, tables_dir: str):
+# Models loaded in this process and their scored rows, by model folder. An entry is
+# used only while the stored model's id is unchanged; retraining stores a new id.
+_LOADED: dict[str, tuple[str, PriceModel]] = {}
+_SCORED: dict[tuple[str, str], DataFrame] = {}
+
+
+def _stored_id(spark: SparkSession, path: str) -> str | None:
+    cfg = stored_config(spark, path)
+    if not cfg or cfg.get("layout") != STORAGE_LAYOUT:
+        return None
+    try:
+        spark.read.parquet(f"{path}/metrics").schema
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return None
+    return cfg.get("model_id")
+
+
+def stored_model(spark: SparkSession, tables_dir: str) -> PriceModel:
     """The stored model for this input; trains and stores one first if there is none."""
     path = model_path(spark, tables_dir)
-    complete = stored_layout(spark, path) == STORAGE_LAYOUT
-    if complete:
-        try:
-            spark.read.parquet(f"{path}/metrics").schema
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            complete = False
-    if not complete:
+    model_id = _stored_id(spark, path)
+    if model_id is None:
         train_and_store(spark, tables_dir)
-    return load_model(spark, path)
+        model_id = _stored_id(spark, path)
+    cached = _LOADED.get(path)
+    if cached and cached[0] == model_id:
+        return cached[1]
+    model = load_model(spark, path)
+    _LOADED[path] = (model_id, model)
+    return model
 
 
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filtered rows with their split and the stored model's prediction, scored once.
+    """Filtered rows with their split and the stored model's prediction, scored once per stored model.
 
-    The scored rows are materialized as a checkpoint: evaluation jobs read them
-    several times (quantiles, then aggregates), and the forest runs only once.
+    The scored rows are materialized as a table in the checkpoint folder:
+    evaluation jobs read them several times (quantiles, then aggregates), and
+    the forest runs over the rows once for every job of this process that
+    evaluates the same stored model.
     """
     model = stored_model(spark, tables_dir)
-    return materialize(_scored(model, jobs.split_rows(spark, tables_dir)))
+    key = (model_path(spark, tables_dir), _LOADED[model_path(spark, tables_dir)][0])
+    if key not in _SCORED:
+        _SCORED[key] = materialize(_scored(model, jobs.split_rows(spark, tables_dir)))
+    return _SCORED[key]
 
 
 def _test_rows(spark, tables_dir) -> DataFrame:
