@@ -19,15 +19,17 @@ FORMATS = ("parquet", "csv")
 def with_landing_order(df: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Adds ``_source_file`` and ``_source_row`` from the scan's file metadata.
 
-    Parquet exposes the exact row position. For CSV, file splits are read in
-    order and each split is one partition, so the split start plus the
-    within-partition increasing id orders rows as in the file.
+    Parquet exposes the exact row position. For CSV, each file split is read in
+    order within one task, so the file key also carries the split's zero-padded
+    start offset and the row position is the task's increasing id; sorting by
+    (file key, row) then follows the file.
     """
     if fmt == "parquet":
-        row = F.col("_metadata.row_index")
-    else:
-        row = F.col("_metadata.file_block_start") * F.lit(1 << 33) + F.monotonically_increasing_id()
-    return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE), row.cast("long").alias(SOURCE_ROW))
+        return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
+                         F.col("_metadata.row_index").cast("long").alias(SOURCE_ROW))
+    key = F.concat(F.col("_metadata.file_path"), F.lit("#"),
+                   F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0"))
+    return df.select("*", key.alias(SOURCE_FILE), F.monotonically_increasing_id().alias(SOURCE_ROW))
 
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:

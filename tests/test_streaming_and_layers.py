@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from staylake import jobs
 from staylake.operators import cleaning, kpis, overlaps
 from staylake.plans import layers
+from staylake.schemas import SOURCE_FILE, SOURCE_ROW
+from staylake.sources.landing import read_raw
 from staylake.streaming import incremental
 from tests.compare import normalised
 
@@ -136,3 +138,22 @@ def test_kpis_survive_repartitioning(spark, sf0001):
     b = rows(overlaps.overbooking_alerts(bookings.repartition(7, "status")))
     assert a == b
     assert rows(kpis.daily_revenue(bookings)) == rows(kpis.daily_revenue(bookings.repartition(3)))
+
+
+def test_csv_landing_order_survives_many_splits(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up customers, written in a known order and read back in many small splits.
+    lines = ["customer_id,first_name,last_name,email,country,gdpr_optin"]
+    lines += [f"C{i % 700:05d},N{i},L{i},e{i}@example.com,IT,1" for i in range(3000)]
+    (landing / "customers.csv").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_raw(spark, str(landing), "customers", fmt="csv")
+        assert df.rdd.getNumPartitions() > 5
+        ordered = [r.first_name for r in df.orderBy(SOURCE_FILE, SOURCE_ROW).collect()]
+        kept = {r.customer_id: r.first_name for r in cleaning.clean_customers(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert ordered == [f"N{i}" for i in range(3000)]
+    assert kept == {f"C{k:05d}": f"N{k}" for k in range(700)}
