@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "staylake.lake.root"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "staylake",
@@ -82,9 +84,38 @@ def materialize(df):
 
     Used where one job reads the same expensive intermediate several times: the
     lineage is cut, later passes read only the columns they need, and a lost
-    executor re-reads the table instead of recomputing joins.
+    executor re-reads the table instead of recomputing joins. The table lives until
+    ``release`` is called on the returned frame, or else until the session's JVM ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/staylake-tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The written table replaces the shuffle files behind it, which can go at once.
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    target, fs = _hadoop_path(spark, path)
+    fs.deleteOnExit(target)
+    table = spark.read.schema(df.schema).parquet(path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def release(*tables) -> None:
+    """Deletes tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        path = _MATERIALIZED.pop(table, None)
+        if path is not None:
+            target, fs = _hadoop_path(table.sparkSession, path)
+            fs.delete(target, True)
+
+
+# Frames returned by materialize in this process, with the folder written for each.
+_MATERIALIZED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.config import materialize
+from staylake.config import materialize, release
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -61,6 +61,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         # A round that leaves the edge set unchanged has settled: compare size and a content hash.
         row = nxt.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
         sig = (row["n"], row["h"])
+        release(current)
         current = nxt
         if sig == previous_sig:
             break
