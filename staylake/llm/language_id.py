@@ -149,7 +149,7 @@ def _detector(shared, rejection: float):
                 cost = costs[np.arange(len(best)), best]
                 # How much the other languages fall behind over the text, counted for 50 characters at most.
                 score = 1 / np.exp(-(costs - cost[:, None]) * np.minimum(n, 50)[:, None]).sum(axis=1)
-                limit = model.usual[best] + rejection * (model.spread[best] + model.noise[best] / np.sqrt(np.maximum(n, 1)))
+                limit = model.usual[best] + rejection * model.spread[best] + 3 * model.noise[best] / np.sqrt(np.maximum(n, 1))
                 none = n == 0
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column("doc_id"), "lang_pred": pa.array(names[np.where(none, len(model.languages), best)], pa.string()),
@@ -196,11 +196,12 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 1000) -
     return model
 
 
-def identify_languages(docs: DataFrame, model: CharModels, rejection: float = 5.0) -> DataFrame:
+def identify_languages(docs: DataFrame, model: CharModels, rejection: float = 15.0) -> DataFrame:
     """One row per document: doc_id, lang_pred, score (0 to 1), cost in nats per character, and ``rejected``.
 
     ``und`` stands for a text that is null or has no letter; it counts as rejected. Any other text gets its best language, and
-    is rejected if its cost exceeds that language's usual cost by over ``rejection`` calibrated deviations. Only the text is read.
+    is rejected if its cost exceeds that language's usual cost by over ``rejection`` times the usual spread, plus what chance adds
+    in short texts. At the default, texts in two learned languages stay and strings of random letters go. Only the text is read.
     """
     texts = docs.select("doc_id", "text")
     kind = dict(texts.dtypes)["doc_id"]

@@ -19,7 +19,7 @@ MAX_REPEAT_PERCENT = 30
 WINDOW = 8
 
 # Each learned measure with the distance from the upper quartile that is always allowed.
-SLACK = {"symbol_share": 0.10, "dup_line_share": 0.30, "repeat_share": 0.10, "word_length": 4.0}
+SLACK = {"symbol_share": 0.10, "dup_line_share": 0.50, "repeat_share": 0.30, "word_length": 4.0}
 
 
 def _bind(value: Column, body) -> Column:
