@@ -5,8 +5,8 @@ texts that share a key are candidates. Of each minimum four low bits are kept, p
 groups of bits estimates a pair's similarity, corrected for bits that agree by chance, and rules out most candidates.
 The rest are confirmed on their full sets.
 
-Texts with equal sets are handled as one. Inside a band no pairs are listed: each text is compared with the band's first
-text, and only those that stay outside its component are then compared with the other members.
+Texts with equal sets are handled as one. Inside a band no pairs are listed: each text is compared with the band's most
+connected text, and only those that stay outside its component are then compared with the other members.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from staylake.llm.text import blocks, mix, signed, word_hashes
 from staylake.operators.graph import connected_components
 
 HASHES, BAND_ROWS, KEPT_BITS = 160, 5, 4
-BANDS, PACKED = HASHES // BAND_ROWS, HASHES * KEPT_BITS // 64
-# Five standard deviations of the estimate from 160 minima at a similarity of 0.8.
-ESTIMATE_MARGIN = 0.17
+BANDS = HASHES // BAND_ROWS
+# Texts that are compared with many others get a finer signature: one bit each of more minima.
+FINE_HASHES, FINE_BITS = 4096, 1
+# Standard deviations by which an estimate may fall short of the limit.
+MARGIN = 5
 
 _rng = np.random.default_rng(7)
-_FACTORS = _rng.integers(1, 2**62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _rng.integers(0, 2**63, HASHES, dtype=np.uint64)
+_FACTORS = _rng.integers(1, 2**62, FINE_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS = _rng.integers(0, 2**63, FINE_HASHES, dtype=np.uint64)
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = np.uint64((1 << 52) - 1)
 
@@ -56,27 +58,27 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return keys & _HASH_MASK, np.searchsorted(keys, np.arange(len(n_words) + 1, dtype=np.uint64) << _HASH_BITS)
 
 
-def _signatures(width: int):
+def _signatures(width: int, hashes: int = HASHES, kept_bits: int = KEPT_BITS):
     def sign(batches):
         for rows, data, offsets in blocks(batches):
             shingles, starts = shingle_sets(data, offsets, width)
             sizes = np.diff(starts)
             used = np.flatnonzero(sizes)
-            minima = np.zeros((HASHES, len(used)), np.uint64)
+            minima = np.zeros((hashes, len(used)), np.uint64)
             mixed, sums = mix(shingles), np.zeros((2, len(sizes)), np.uint64)
             if len(used):
                 heads = starts[:-1][used]
-                for k in range(HASHES):
+                for k in range(hashes):
                     minima[k] = np.minimum.reduceat(mixed * _FACTORS[k] + _SHIFTS[k], heads) >> np.uint64(32)
                 sums[0, used] = np.add.reduceat(mixed, heads)
                 sums[1, used] = np.bitwise_xor.reduceat(mix(mixed + np.uint64(1)), heads)
             bands = np.zeros((BANDS, len(used)), np.uint64)
             for k in range(HASHES):
                 bands[k // BAND_ROWS] = mix(bands[k // BAND_ROWS] * np.uint64(31) + minima[k] + np.uint64(k))
-            packed = np.zeros((PACKED, len(used)), np.uint64)
-            per_long = 64 // KEPT_BITS
-            for k in range(HASHES):
-                packed[k // per_long] |= (minima[k] & np.uint64((1 << KEPT_BITS) - 1)) << np.uint64(KEPT_BITS * (k % per_long))
+            per_long = 64 // kept_bits
+            packed = np.zeros((hashes // per_long, len(used)), np.uint64)
+            for k in range(hashes):
+                packed[k // per_long] |= (minima[k] & np.uint64((1 << kept_bits) - 1)) << np.uint64(kept_bits * (k % per_long))
             lists = lambda table: pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum(np.where(sizes > 0, len(table), 0))]).astype(np.int32), signed(table.T.reshape(-1)))
             yield pa.RecordBatch.from_pydict({
@@ -86,16 +88,23 @@ def _signatures(width: int):
     return sign
 
 
-def _estimate(a: Column, b: Column) -> Column:
-    """Similarity of two packed signatures from the share of equal minima, less the share that agrees by chance."""
-    differ = F.lit(0)
-    for i in range(PACKED):
-        x = a[i].bitwiseXOR(b[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    chance = 1 / 2**KEPT_BITS
-    return (1 - differ / HASHES - chance) / (1 - chance)
+def _may_reach(a: Column, b: Column, percent: int, hashes: int = HASHES, kept_bits: int = KEPT_BITS) -> Column:
+    """Whether two packed signatures allow a similarity of ``percent`` %.
+
+    The similarity is estimated from the share of equal minima, less the share whose kept bits agree by chance.
+    """
+    lowest = F.lit(sum(1 << at for at in range(0, 64, kept_bits)) if kept_bits > 1 else -1)  # the first bit of each minimum
+
+    def unequal(x: Column, y: Column) -> Column:
+        z = x.bitwiseXOR(y)
+        for step in (s for s in (1, 2) if s < kept_bits):
+            z = z.bitwiseOR(F.shiftrightunsigned(z, step))
+        return F.bit_count(z.bitwiseAND(lowest))
+
+    differ = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda total, n: total + n)
+    chance = 1 / 2**kept_bits
+    equal = percent / 100 * (1 - chance) + chance
+    return differ <= hashes * (1 - equal) + MARGIN * (hashes * equal * (1 - equal)) ** 0.5
 
 
 def _confirm(width: int, percent: int):
@@ -131,16 +140,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     texts = docs.select("doc_id", "text")
     kind = dict(texts.dtypes)["doc_id"]
-    signed_docs = materialize(texts.mapInArrow(
-        _signatures(width), f"doc_id {kind}, n_shingles long, sum long, xor long, bits array<long>, bands array<long>"))
+    signature = f"doc_id {kind}, n_shingles long, sum long, xor long, bits array<long>, bands array<long>"
+    signed_docs = materialize(texts.mapInArrow(_signatures(width), signature))
     same_set = ["n_shingles", "sum", "xor"]
     sets = materialize(signed_docs.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id")))
     firsts = signed_docs.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
     bits = firsts.select(F.col("doc_id").alias("id"), "bits")
 
     members = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
-    banded = materialize(members.join(heads.select("band", "head"), "band"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    crowded = materialize(members.join(shared, "band"))
+    # Edited copies of one text resemble that text more than each other, and it meets the others in more bands than they do.
+    standing = crowded.groupBy("id").agg(F.sum("n").alias("met"))
+    heads = crowded.select("band", "id").join(standing, "id").groupBy("band").agg(F.min(F.struct(-F.col("met"), "id")).alias("first"))
+    banded = materialize(crowded.select("band", "id").join(heads.select("band", F.col("first.id").alias("head")), "band"))
+    release(crowded)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
@@ -151,9 +165,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def with_bits(pairs: DataFrame) -> DataFrame:
         return (pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("a_bits")), "a")
                 .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("b_bits")), "b")
-                .filter(_estimate(F.col("a_bits"), F.col("b_bits")) >= percent / 100 - ESTIMATE_MARGIN).select("a", "b"))
+                .filter(_may_reach(F.col("a_bits"), F.col("b_bits"), percent)).select("a", "b"))
 
-    to_heads = with_bits(banded.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
+    to_heads = with_bits(banded.filter("id != head").select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct())
     links = confirmed(to_heads)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "id")
 
@@ -162,13 +176,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .join(parts.select(F.col("id").alias("head"), F.col("component").alias("head_component")), "head", "left")
               .withColumn("head_component", F.coalesce("head_component", "head")))
     placed = materialize(placed.select("band", "id", "head", "component", (F.col("component") != F.col("head_component")).alias("outside")))
-    outside = placed.filter("outside").join(bits, "id").select("band", F.col("id").alias("x"), F.col("component").alias("x_component"), F.col("bits").alias("x_bits"))
-    others = (placed.join(placed.filter("outside").select("band").distinct(), "band", "left_semi").filter("id != head").join(bits, "id")
-              .select("band", F.col("id").alias("y"), F.col("component").alias("y_component"), "outside", F.col("bits").alias("y_bits")))
+    unsettled = materialize(placed.join(placed.filter("outside").select("band").distinct(), "band", "left_semi"))
+    fine = materialize(texts.join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                       .mapInArrow(_signatures(width, FINE_HASHES, FINE_BITS), signature).select(F.col("doc_id").alias("id"), "bits", "bands"))
+    unsettled = unsettled.join(fine, "id")
+    outside = unsettled.filter("outside").select(
+        "band", F.col("id").alias("x"), F.col("component").alias("x_component"),
+        F.col("bits").alias("x_bits"), F.col("bands").alias("x_bands"))
+    others = unsettled.filter("id != head").select(
+        "band", F.col("id").alias("y"), F.col("component").alias("y_component"), "outside",
+        F.col("bits").alias("y_bits"), F.col("bands").alias("y_bands"))
     open_pairs = outside.join(
         others, (outside["band"] == others["band"]) & (F.col("x_component") != F.col("y_component"))
         & (~F.col("outside") | (F.col("x") < F.col("y")))
-        & (_estimate(F.col("x_bits"), F.col("y_bits")) >= percent / 100 - ESTIMATE_MARGIN))
+        & _may_reach(F.col("x_bits"), F.col("y_bits"), percent, FINE_HASHES, FINE_BITS)
+        & (F.array_intersect("x_bands", "y_bands")[0] == outside["band"]))  # a pair counts in its first common band only
     more = confirmed(open_pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     release(banded, placed)
     if more.isEmpty():
