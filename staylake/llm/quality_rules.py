@@ -84,13 +84,12 @@ def learned_limits(measured: DataFrame, min_texts: int, spread: float) -> DataFr
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK])
     by_lang = by_source.groupBy(F.col("lang").alias("_lang")).agg(
         F.sum("n").alias("lang_n"), *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in SLACK])
-    overall = by_source.groupBy(F.lit(1).alias("_all")).agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in SLACK])
-    known = (by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
-             .withColumn("_all", F.lit(1)).join(overall, "_all"))
+    overall = by_source.agg(*[F.kll_merge_agg_double(m).alias(m) for m in SLACK]).first()  # one small sketch per measure
+    known = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def limit(measure: str) -> Column:
         sketch = (F.when(F.col("n") >= min_texts, F.col(measure))
-                  .when(F.col("lang_n") >= min_texts, F.col(f"lang_{measure}")).otherwise(F.col(f"all_{measure}")))
+                  .when(F.col("lang_n") >= min_texts, F.col(f"lang_{measure}")).otherwise(F.lit(overall[measure])))
         return _bind(sketch, lambda s: F.kll_sketch_get_quantile_double(s, F.lit(0.75)) + F.greatest(
             F.lit(SLACK[measure]),
             spread * (F.kll_sketch_get_quantile_double(s, F.lit(0.75)) - F.kll_sketch_get_quantile_double(s, F.lit(0.25)))))
