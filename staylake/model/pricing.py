@@ -23,6 +23,7 @@ from staylake.operators import stats
 from staylake.operators.cleaning import select_available
 from staylake.plans import mart
 from staylake.sources.lake import read_layer, write_layer
+from staylake.sources.landing import input_fingerprint
 
 SCORED_COLUMNS = ["booking_id", "customer_id", "hotel_id", "room_id", "total_amount", "predicted_price",
                   "price_difference", "price_difference_pct", "duration_of_stay", "booking_month", "season"]
@@ -32,7 +33,8 @@ ANOMALY_REPORT_THRESHOLD_PCT = 50.0
 
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{dataset_root(spark, tables_dir)}/models/price_model"
+    """Where the model of these tables is stored; changed files have a model of their own."""
+    return f"{dataset_root(spark, tables_dir)}/models/price_model/{input_fingerprint(spark, tables_dir)}"
 
 
 def _metrics_path(spark, tables_dir):
@@ -88,10 +90,10 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
                      F.col("test_mae").alias("mae")))).alias("m")).select("m.*")
 
 
-# Models loaded in this process and their scored rows, by model folder. An entry is
+# Models loaded in this process and their scored rows, by session and model folder. An entry is
 # used only while the stored model's id is unchanged; retraining stores a new id.
-_LOADED: dict[str, tuple[str, PriceModel]] = {}
-_SCORED: dict[tuple[str, str], DataFrame] = {}
+_LOADED: dict[tuple[str, str], tuple[str, PriceModel]] = {}
+_SCORED: dict[tuple, DataFrame] = {}
 
 
 def _stored_id(spark: SparkSession, path: str) -> str | None:
@@ -114,11 +116,12 @@ def stored_model(spark: SparkSession, tables_dir: str) -> PriceModel:
     if model_id is None:
         train_and_store(spark, tables_dir)
         model_id = _stored_id(spark, path)
-    cached = _LOADED.get(path)
+    key = (spark.sparkContext.applicationId, path)
+    cached = _LOADED.get(key)
     if cached and cached[0] == model_id:
         return cached[1]
     model = load_model(spark, path)
-    _LOADED[path] = (model_id, model)
+    _LOADED[key] = (model_id, model)
     return model
 
 
@@ -131,7 +134,8 @@ def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     evaluates the same stored model.
     """
     model = stored_model(spark, tables_dir)
-    key = (model_path(spark, tables_dir), _LOADED[model_path(spark, tables_dir)][0])
+    loaded = (spark.sparkContext.applicationId, model_path(spark, tables_dir))
+    key = (*loaded, _LOADED[loaded][0])
     if key not in _SCORED:
         _SCORED[key] = materialize(_scored(model, jobs.split_rows(spark, tables_dir)))
     return _SCORED[key]

@@ -76,14 +76,15 @@ def box_stats(df: DataFrame, column: str, by: list[str] | None = None, exact: bo
         s = fences.select(F.struct("q1", "median", "q3", "_lo", "_hi").alias("s")).scalar()
         rows = df.select(v.alias("_v"))
         lo, hi = s.getField("_lo"), s.getField("_hi")
-        rows = rows.withColumns({"q1": s.getField("q1"), "median": s.getField("median"), "q3": s.getField("q3")})
-        keys = ["q1", "median", "q3"]
+        keys = []  # one row even for an empty input
     x = F.col("_v")
     out = rows.groupBy(*keys).agg(
         F.count(x).alias("n"),
         F.min(F.when(x >= lo, x)).alias("lower_whisker"),
         F.max(F.when(x <= hi, x)).alias("upper_whisker"),
         F.count_if((x < lo) | (x > hi)).alias("outliers"))
+    if not by:
+        out = out.withColumns({name: s.getField(name) for name in ("q1", "median", "q3")})
     return out.select(*by, *BOX_COLUMNS)
 
 
@@ -151,7 +152,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     values = df.filter(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
     i = F.col("point")
     x = lo + (i - 1).cast("double") * step
-    z = (x - F.col("_v")) / h
+    z = F.try_divide(x - F.col("_v"), h)  # null without a bandwidth, and so is the density
     contrib = (values.select("_v", "_w", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
                .groupBy("point")
                .agg(F.sum(F.col("_w") * F.exp(-(z * z) / F.lit(2.0))).alias("_k")))

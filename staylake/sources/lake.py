@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.config import materialize, release
+
 
 def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -16,7 +18,10 @@ def layer_path(root: str, layer: str, name: str) -> str:
 
 def read_layer(spark: SparkSession, root: str, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A table of a layer; a missing table raises, which fails the stage."""
-    return spark.read.format(fmt).load(layer_path(root, layer, name))
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(layer_path(root, layer, name))
 
 
 def write_layer(df: DataFrame, root: str, layer: str, name: str, fmt: str = "parquet",
@@ -37,10 +42,15 @@ def write_if_nonempty(df: DataFrame, root: str, layer: str, name: str, fmt: str
                       skip_empty: bool = True) -> tuple[int, bool]:
     """Writes a table unless it has no rows; an empty result leaves the old table in place.
 
-    Returns (rows, written). The frame is checked with a cheap ``isEmpty`` probe
-    (one row at most) before the full write.
+    Returns (rows, written). The frame is computed once, into a scratch table that
+    is counted and then published.
     """
-    if skip_empty and df.isEmpty():
-        return 0, False
-    rows = write_layer(df, root, layer, name, fmt)
-    return rows, True
+    if not skip_empty:
+        return write_layer(df, root, layer, name, fmt), True
+    table = materialize(df)
+    try:
+        if table.isEmpty():
+            return 0, False
+        return write_layer(table, root, layer, name, fmt), True
+    finally:
+        release(table)

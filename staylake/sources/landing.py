@@ -52,32 +52,41 @@ def read_raw_tables(spark: SparkSession, tables_dir: str, names=TABLES, fmt: str
     return {n: read_raw(spark, tables_dir, n, fmt, landing_order) for n in names}
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str, names=TABLES, fmt: str = "parquet") -> str:
+    """A short name for the current state of the raw tables' files: their paths, sizes and change times."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, n, fmt) for n in names]))
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{(row[1] or 0) & (2**64 - 1):016x}"
+
+
 def discover_tables(spark: SparkSession, landing_dir: str, names=TABLES) -> dict[str, tuple[str, str]]:
-    """Landing tables present in a folder: name -> (path, format).
+    """Landing tables present in a folder or below it: name -> (path, format).
 
     Lists file names only (the ``binaryFile`` source never reads contents when
     only ``path`` is selected). A table may be a single ``<name>.parquet`` /
-    ``<name>.csv`` file or a folder of that name. Finding none returns an empty map.
+    ``<name>.csv`` file or a folder of part files named ``<name>`` or like such a
+    file. If a table is there more than once, Parquet wins over CSV, then the
+    first path. Finding none returns an empty map.
     """
     found: dict[str, tuple[str, str]] = {}
+    known = "|".join(names)
     for fmt in FORMATS:
+        # A folder's path ends at the folder, so that its part files count once.
+        table = F.coalesce(F.nullif(F.regexp_extract("path", rf"^(.*/(?:{known})(?:\.{fmt})?)/[^/]+\.{fmt}$", 1), F.lit("")),
+                           F.nullif(F.regexp_extract("path", rf"^(.*/(?:{known})\.{fmt})$", 1), F.lit("")))
         try:
             listing = (spark.read.format("binaryFile")
                        .option("pathGlobFilter", f"*.{fmt}")
                        .option("recursiveFileLookup", "true")
                        .load(landing_dir)
-                       .select(F.regexp_extract("path", rf"([^/]+)\.{fmt}$", 1).alias("stem"),
-                               F.regexp_extract("path", rf"([^/]+)/[^/]+\.{fmt}$", 1).alias("parent"))
+                       .select(table.alias("table")).filter("table is not null")
                        .distinct()
                        .collect())
         except Exception as exc:  # an empty or missing folder lists nothing
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 continue
             raise
-        base = landing_dir.rstrip("/")
-        for row in listing:
-            for candidate in (row.stem, row.parent):
-                if candidate in names and candidate not in found:
-                    path = f"{base}/{candidate}.{fmt}" if candidate == row.stem else f"{base}/{candidate}"
-                    found[candidate] = (path, fmt)
+        for path in sorted(row["table"] for row in listing):
+            found.setdefault(path.rsplit("/", 1)[1].removesuffix(f".{fmt}"), (path, fmt))
     return {n: found[n] for n in names if n in found}

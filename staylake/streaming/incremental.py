@@ -24,22 +24,31 @@ from staylake.operators import cleaning, overlaps
 from staylake.schemas import INGESTION_DATE, SOURCE_FILE, SOURCE_ROW, TABLES
 
 
+# By default the file source ignores files a week older than the newest one it has seen; backfills are older.
+MAX_FILE_AGE = "36500d"
+
+
 def landing_glob(name: str) -> str:
     return f"{{{name}.parquet,{name}_*.parquet,{name}-*.parquet}}"
 
 
+def landing_path(landing_dir: str, name: str) -> str:
+    """A pattern for a table's landing files, which may also be folders of part files."""
+    return f"{landing_dir.rstrip('/')}/{landing_glob(name)}"
+
+
 def landing_schema(spark: SparkSession, landing_dir: str, name: str):
-    return spark.read.option("pathGlobFilter", landing_glob(name)).parquet(landing_dir).schema
+    return spark.read.parquet(landing_path(landing_dir, name)).schema
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The landing files of one table as a stream, with landing order attached."""
     reader = (spark.readStream.format("parquet")
               .schema(landing_schema(spark, landing_dir, name))
-              .option("pathGlobFilter", landing_glob(name)))
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    df = reader.load(landing_dir)
+    df = reader.load(landing_path(landing_dir, name))
     return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
                      F.col("_metadata.row_index").cast("long").alias(SOURCE_ROW))
 
