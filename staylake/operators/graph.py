@@ -43,6 +43,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge links a node to its component's smallest: such a node has one edge down, and none leads to it."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("down")))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least")).filter(
+        "down > 1 or (down = 1 and least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node that appears in ``edges``.
@@ -55,17 +63,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                           .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
                           .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                           .distinct())
-    previous_sig = None
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
-        # A round that leaves the edge set unchanged has settled: compare size and a content hash.
-        row = nxt.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-        sig = (row["n"], row["h"])
-        release(current)
-        current = nxt
-        if sig == previous_sig:
+        if _settled(current):
             break
-        previous_sig = sig
+        following = materialize(_small_star(_large_star(current)))
+        release(current)
+        current = following
     else:
         raise RuntimeError("connected components did not settle")
     # After the last round every edge links a node to its component's smallest node.
