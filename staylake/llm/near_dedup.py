@@ -11,6 +11,9 @@ connected text, and only those that stay outside its component are then compared
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,7 @@ from staylake.operators.graph import connected_components
 HASHES, BAND_ROWS, KEPT_BITS = 160, 5, 4
 BANDS = HASHES // BAND_ROWS
 # Texts that are compared with many others get a finer signature: one bit each of more minima.
-FINE_HASHES, FINE_BITS = 4096, 1
+FINE_HASHES, FINE_BITS = 1024, 1
 # Standard deviations by which an estimate may fall short of the limit.
 MARGIN = 5
 
@@ -91,17 +94,18 @@ def _signatures(width: int, hashes: int = HASHES, kept_bits: int = KEPT_BITS):
 def _may_reach(a: Column, b: Column, percent: int, hashes: int = HASHES, kept_bits: int = KEPT_BITS) -> Column:
     """Whether two packed signatures allow a similarity of ``percent`` %.
 
-    The similarity is estimated from the share of equal minima, less the share whose kept bits agree by chance.
+    The similarity is estimated from the share of equal minima, less the share whose kept bits agree by chance. It is
+    written out long by long, so that Spark compiles it.
     """
     lowest = F.lit(sum(1 << at for at in range(0, 64, kept_bits)) if kept_bits > 1 else -1)  # the first bit of each minimum
 
-    def unequal(x: Column, y: Column) -> Column:
-        z = x.bitwiseXOR(y)
+    def unequal(at: int) -> Column:
+        z = F.get(a, F.lit(at)).bitwiseXOR(F.get(b, F.lit(at)))
         for step in (s for s in (1, 2) if s < kept_bits):
             z = z.bitwiseOR(F.shiftrightunsigned(z, step))
         return F.bit_count(z.bitwiseAND(lowest))
 
-    differ = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda total, n: total + n)
+    differ = reduce(add, map(unequal, range(hashes * kept_bits // 64)))
     chance = 1 / 2**kept_bits
     equal = percent / 100 * (1 - chance) + chance
     return differ <= hashes * (1 - equal) + MARGIN * (hashes * equal * (1 - equal)) ** 0.5
@@ -193,12 +197,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         & (F.array_intersect("x_bands", "y_bands")[0] == outside["band"]))  # a pair counts in its first common band only
     more = confirmed(open_pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     release(banded, placed)
-    if more.isEmpty():
-        components = parts
-    else:
-        components = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "id")
-
-    named = sets.join(components, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
+    # Components that late links join are merged as nodes of a graph of their own.
+    of = lambda side: parts.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component"))
+    between = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    merged = connected_components(between, "a", "b").select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    components = (sets.select("id").join(parts, "id", "left").select("id", F.coalesce("component", "id").alias("part"))
+                  .join(merged, "part", "left").select("id", F.coalesce("whole", "part").alias("component")))
+
+    named = sets.join(components, "id").select(*same_set, F.col("component").alias("component_id"))
     return signed_docs.select("doc_id", *same_set).join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
