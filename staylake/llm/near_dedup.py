@@ -6,7 +6,8 @@ groups of bits estimates a pair's similarity, corrected for bits that agree by c
 The rest are confirmed on their full sets.
 
 Texts with equal sets are handled as one. Inside a band no pairs are listed: each text is compared with the band's most
-connected text, and only those that stay outside its component are then compared with the other members.
+connected text, and only those that stay outside its component are then compared with the other members. There every
+text is described by its difference from the band's head, which gives a pair's exact similarity without the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS = HASHES // BAND_ROWS
 FINE_HASHES, FINE_BITS = 1024, 1
 # Standard deviations by which an estimate may fall short of the limit.
 MARGIN = 5
+# Longest difference from a band's head that is compared as a list; pairs with a longer one are decided on full sets.
+LISTED_DIFFERENCE = 1024
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**62, FINE_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,29 +114,72 @@ def _may_reach(a: Column, b: Column, percent: int, hashes: int = HASHES, kept_bi
     return differ <= hashes * (1 - equal) + MARGIN * (hashes * equal * (1 - equal)) ** 0.5
 
 
+def _both_sets(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    """The shingles of a_text and of b_text, each with its row's number in the high bits."""
+    sides = []
+    for name in ("a_text", "b_text"):
+        keys = [np.zeros(0, np.uint64)]
+        at = 0
+        for part, data, offsets in blocks([rows], name):
+            shingles, starts = shingle_sets(data, offsets, width)
+            row = np.repeat(np.arange(at, at + part.num_rows, dtype=np.uint64), np.diff(starts))
+            keys.append((row << _HASH_BITS) | shingles)
+            at += part.num_rows
+        sides.append(np.concatenate(keys))
+    return sides
+
+
+def _per_row(keys: np.ndarray, rows: int) -> np.ndarray:
+    return np.bincount((keys >> _HASH_BITS).astype(np.int64), minlength=rows)
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            yield batch.slice(start, 256)
+
+
 def _confirm(width: int, percent: int):
     def confirm(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                sides = []
-                for name in ("a_text", "b_text"):
-                    keys = [np.zeros(0, np.uint64)]
-                    at = 0
-                    for part, data, offsets in blocks([rows], name):
-                        shingles, starts = shingle_sets(data, offsets, width)
-                        row = np.repeat(np.arange(at, at + part.num_rows, dtype=np.uint64), np.diff(starts))
-                        keys.append((row << _HASH_BITS) | shingles)
-                        at += part.num_rows
-                    sides.append(np.concatenate(keys))
-                count = lambda keys: np.bincount((keys >> _HASH_BITS).astype(np.int64), minlength=rows.num_rows)
-                shared = count(np.intersect1d(*sides, assume_unique=True))
-                similar = 100 * shared >= percent * (count(sides[0]) + count(sides[1]) - shared)
-                yield rows.select(["a", "b"]).filter(pa.array(similar & (shared > 0)))
+        for rows in _slices(batches):
+            a, b = _both_sets(rows, width)
+            n = rows.num_rows
+            shared = _per_row(np.intersect1d(a, b, assume_unique=True), n)
+            similar = 100 * shared >= percent * (_per_row(a, n) + _per_row(b, n) - shared)
+            yield rows.select(["a", "b"]).filter(pa.array(similar & (shared > 0)))
 
     return confirm
 
 
+def _differences(width: int):
+    """For pairs (a, b): the size of a's set, and the shingles that only one of the two has (null if they are many)."""
+    def differ(batches):
+        for rows in _slices(batches):
+            a, b = _both_sets(rows, width)
+            n = rows.num_rows
+            either = np.setxor1d(a, b, assume_unique=True)
+            sizes = _per_row(either, n)
+            listed = sizes <= LISTED_DIFFERENCE
+            offsets = np.concatenate([[0], np.cumsum(np.where(listed, sizes, 0))]).astype(np.int32)
+            kept = either[np.repeat(listed, sizes)] & _HASH_MASK
+            lists = pa.ListArray.from_arrays(offsets, signed(kept), mask=pa.array(~listed))
+            yield pa.RecordBatch.from_pydict({"a": rows.column("a"), "b": rows.column("b"),
+                                              "size": pa.array(_per_row(a, n).astype(np.int64)), "difference": lists})
+
+    return differ
+
+
+def _similar_by_difference(percent: int) -> Column:
+    """Whether x and y are similar enough, by their sizes and their differences from one third set.
+
+    What only one of x and y has is what only one of the two differences has. Unlisted differences leave the pair open.
+    """
+    apart = F.size("x_difference") + F.size("y_difference") - 2 * F.size(F.array_intersect("x_difference", "y_difference"))
+    both = F.col("x_size") + F.col("y_size")
+    unlisted = F.col("x_difference").isNull() | F.col("y_difference").isNull()
+    return unlisted | (100 * (both - apart) >= percent * (both + apart))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: the component of near duplicates it belongs to, and whether it is the one kept.
 
@@ -160,11 +206,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     banded = materialize(crowded.select("band", "id").join(heads.select("band", F.col("first.id").alias("head")), "band"))
     release(crowded)
 
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+        return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
-        of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
-        full = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text")
-        return materialize(full.mapInArrow(_confirm(width, percent), f"a {kind}, b {kind}"))
+        return materialize(with_texts(pairs).mapInArrow(_confirm(width, percent), f"a {kind}, b {kind}"))
 
     def with_bits(pairs: DataFrame) -> DataFrame:
         return (pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("a_bits")), "a")
@@ -183,17 +231,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     unsettled = materialize(placed.join(placed.filter("outside").select("band").distinct(), "band", "left_semi"))
     fine = materialize(texts.join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                        .mapInArrow(_signatures(width, FINE_HASHES, FINE_BITS), signature).select(F.col("doc_id").alias("id"), "bits", "bands"))
-    unsettled = unsettled.join(fine, "id")
+    to_head = unsettled.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    differences = materialize(with_texts(to_head).mapInArrow(_differences(width), f"a {kind}, b {kind}, size long, difference array<long>"))
+    unsettled = unsettled.join(fine, "id").join(differences.withColumnsRenamed({"a": "id", "b": "head"}), ["id", "head"])
     outside = unsettled.filter("outside").select(
         "band", F.col("id").alias("x"), F.col("component").alias("x_component"),
-        F.col("bits").alias("x_bits"), F.col("bands").alias("x_bands"))
-    others = unsettled.filter("id != head").select(
+        F.col("bits").alias("x_bits"), F.col("bands").alias("x_bands"),
+        F.col("size").alias("x_size"), F.col("difference").alias("x_difference"))
+    others = unsettled.select(
         "band", F.col("id").alias("y"), F.col("component").alias("y_component"), "outside",
-        F.col("bits").alias("y_bits"), F.col("bands").alias("y_bands"))
+        F.col("bits").alias("y_bits"), F.col("bands").alias("y_bands"),
+        F.col("size").alias("y_size"), F.col("difference").alias("y_difference"))
     open_pairs = outside.join(
         others, (outside["band"] == others["band"]) & (F.col("x_component") != F.col("y_component"))
         & (~F.col("outside") | (F.col("x") < F.col("y")))
         & _may_reach(F.col("x_bits"), F.col("y_bits"), percent, FINE_HASHES, FINE_BITS)
+        & _similar_by_difference(percent)
         & (F.array_intersect("x_bands", "y_bands")[0] == outside["band"]))  # a pair counts in its first common band only
     more = confirmed(open_pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     release(banded, placed)

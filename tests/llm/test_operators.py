@@ -51,6 +51,16 @@ def test_near_duplicates(docs, texts, width):
     assert found == brute.near_groups(texts, width, 80)
 
 
+@pytest.mark.parametrize("n_words, edited", [(100, 2), (8000, 160)])
+def test_near_duplicates_follow_a_chain_of_versions(spark, n_words, edited):
+    """Each version resembles the next ones only, so most links lie outside the bands' central texts."""
+    version = lambda v: " ".join(f"new{i}" if i < v * edited else f"old{i}" for i in range(n_words))
+    texts = {v: version(v) for v in range(0, 40) if v != 20} | {100: version(0), 101: "apart"}
+    texts[20] = " ".join(f"other{i}" for i in range(30))
+    found = by_id(near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2, 80), "n_shingles", "component_id")
+    assert found == brute.near_groups(texts, 2, 80)
+
+
 @pytest.mark.parametrize("hash_bits", [64, 3])
 def test_exact_duplicates_even_if_fingerprints_collide(docs, texts, hash_bits):
     found = by_id(exact_duplicates(docs, hash_bits), "keep_id", "group_size", "kept", "text_sha256")
