@@ -42,10 +42,9 @@ class ForestParams:
     # Training rows per partition. The forest builds dense per-node histograms in
     # every partition and merges them at each level, so fewer, fuller partitions
     # cut that traffic; this bounds the rows (and bagging weights) a task holds.
-    # The count never exceeds the cluster's cores; idle cores grow more forests.
     rows_per_partition: int = 150_000
-    # At most this many forests grow at once when partitions leave cores idle.
-    max_parallel_forests: int = 8
+    # The trees are held as this many forests, on any cluster and for any input.
+    forests: int = 8
 
 
 @dataclass
@@ -117,10 +116,10 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
     """Fits the encoding, then grows the forest on the encoded training rows (target as double).
 
     Training rows are laid out in partitions of about ``rows_per_partition``
-    rows. When that leaves cores idle, the trees are grown as several smaller
-    forests at once (concurrent Spark jobs over the same cached rows), with
-    seeds ``seed``, ``seed + 1``, ... Together they are one forest of
-    ``num_trees`` trees.
+    rows. The trees are grown as ``forests`` smaller forests over the same
+    cached rows, with seeds ``seed``, ``seed + 1``, ... Together they are one
+    forest of ``num_trees`` trees. The number of cores only decides how many of
+    them grow at once.
     """
     config = config or ModelConfig()
     params = params or ForestParams()
@@ -129,13 +128,13 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
     labelled = train.withColumn("_label", F.col(config.target).cast("double"))
     n = labelled.count()
     cores = spark.sparkContext.defaultParallelism
-    parts = max(1, min(cores, -(-n // params.rows_per_partition)))
+    parts = max(1, -(-n // params.rows_per_partition))
     rows = labelled.repartition(parts).persist()
     encoded = None
     try:
         encoder = Pipeline(stages=encoding_stages(rows, config)).fit(rows)
         encoded = encoder.transform(rows).select(FEATURES, "_label").persist()
-        sizes = _split_trees(params.num_trees, max(1, min(params.max_parallel_forests, cores // parts)))
+        sizes = _split_trees(params.num_trees, params.forests)
 
         def grow(i: int):
             forest = RandomForestRegressor(
@@ -147,11 +146,8 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
                 cacheNodeIds=True, checkpointInterval=10)
             return forest.fit(encoded)
 
-        if len(sizes) == 1:
-            forests = [grow(0)]
-        else:
-            with ThreadPoolExecutor(max_workers=len(sizes)) as pool:
-                forests = list(pool.map(grow, range(len(sizes))))
+        with ThreadPoolExecutor(max_workers=max(1, min(len(sizes), cores // parts))) as pool:
+            forests = list(pool.map(grow, range(len(sizes))))
     finally:
         if encoded is not None:
             encoded.unpersist()
@@ -162,14 +158,13 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
 def score(model: PriceModel, rows: DataFrame) -> DataFrame:
     """Adds ``predicted_price``, the mean over all trees; the encoding's helper columns are dropped.
 
-    Walking hundreds of deep trees is the expensive part of scoring, so an
-    input with fewer partitions than the cluster has cores is spread over
-    them first.
+    Walking hundreds of deep trees is the expensive part of scoring, so the rows
+    are first spread over the cluster's cores, or over the session's shuffle
+    partitions if those are more.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    out = model.encoder.transform(rows)
+    spark = rows.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    out = model.encoder.transform(rows.repartition(spread))
     counts = model.tree_counts
     for i, forest in enumerate(model.forests):
         out = forest.setPredictionCol(f"_tree_mean_{i}").transform(out)

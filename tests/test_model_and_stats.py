@@ -150,6 +150,15 @@ def test_forest_of_forests_predicts_the_mean_over_all_trees(spark, split, model)
         assert value == pytest.approx(sum(t[key] for t in per_tree) / len(per_tree))
 
 
+def test_forests_and_seeds_do_not_follow_the_cluster(split):
+    train = split.filter("split = 'train'").limit(300)
+    for rows_per_partition in (100, 1000):  # three partitions, then one
+        params = ForestParams(num_trees=5, max_depth=2, forests=2, rows_per_partition=rows_per_partition)
+        grown = fit_price_model(train, ModelConfig(), params)
+        assert grown.tree_counts == [3, 2]
+        assert [f.getSeed() for f in grown.forests] == [42, 43]
+
+
 def test_metrics_agree_with_regression_evaluator(spark, split, model):
     from pyspark.ml.evaluation import RegressionEvaluator
     scored = score(model, split.filter("split = 'test'")).withColumn("y", F.col("total_amount").cast("double"))
