@@ -77,14 +77,15 @@ def stay_pairs(covering: DataFrame, arriving: DataFrame) -> DataFrame:
                     F.greatest("a_id", "b_id").alias("booking_id_2"),
                     F.greatest("a_in", "b_in").alias("overlap_start"),
                     F.least("a_out", "b_out").alias("overlap_end"),
-                    (F.col("a_copies") * F.col("b_copies")).alias("copies")))
+                    "a_copies", "b_copies"))
 
 
 def expand_copies(pairs: DataFrame) -> DataFrame:
     """One output row per pair of input rows: a pair of stays repeated m and n times gives m*n rows."""
-    return (pairs.select(*PAIR_COLUMNS,
-                         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-            .drop("_copy"))
+    # One side after the other, so that no row ever holds a list of m*n numbers.
+    for copies in ("a_copies", "b_copies"):
+        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))))
+    return pairs.select(*PAIR_COLUMNS)
 
 
 def overbooking_alerts(bookings: DataFrame) -> DataFrame:
