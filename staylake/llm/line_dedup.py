@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.config import materialize
-from staylake.llm.text import words
+from staylake.llm.near_dedup import similar_pairs
 
 RARE_HOLDERS = 4
-VERSION_SHARE = 0.7
 
 
 def patience_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int, int]]:
@@ -57,31 +56,15 @@ def patience_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int
     return blocks
 
 
-def _is_version(blocks: list[tuple[int, int, int]], earlier: list[int], later: list[int], chars: list[int]) -> bool:
-    """Whether the later document follows the earlier one line by line, apart from lines edited in place.
-
-    Between aligned blocks, lines are compared by their least word fingerprint, which most edits leave as it was.
-    """
-    matched, i, j = 0, 0, 0
-    for a, b, n in [*blocks, (len(earlier), len(later), 0)]:
-        if a - i == b - j:
-            matched += sum(chars[j + k] for k in range(b - j) if earlier[i + k] == later[j + k])
-        matched += sum(chars[b:b + n])
-        i, j = a + n, b + n
-    return matched >= VERSION_SHARE * sum(chars)
-
-
 def _aligner(min_chars: int):
     def align(batches):
         for batch in batches:
-            removed, version = [], []
-            columns = ("earlier_lines", "lines", "chars", "earlier_least", "least")
-            for earlier, later, chars, *least in zip(*(batch.column(c).to_pylist() for c in columns)):
+            removed = []
+            for earlier, later, chars in zip(*(batch.column(c).to_pylist() for c in ("earlier_lines", "lines", "chars"))):
                 blocks = [b for b in patience_blocks(earlier, later) if sum(chars[b[1]:b[1] + b[2]]) >= min_chars]
                 removed.append([j for _, b, n in blocks for j in range(b, b + n)])
-                version.append(bool(blocks) and _is_version(blocks, *least, chars))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "removed": pa.array(removed, pa.list_(pa.int32())),
-                                              "version": pa.array(version, pa.bool_())})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "earlier": batch.column("earlier"),
+                                              "removed": pa.array(removed, pa.list_(pa.int32()))})
 
     return align
 
@@ -102,16 +85,15 @@ def _without_lines(batches):
 def remove_shared_blocks(docs: DataFrame, min_chars: int = 80, keep_versions: bool = False) -> DataFrame:
     """One row per document: its text without the aligned blocks of at least ``min_chars`` characters, and line counts.
 
-    Of two documents the one with the larger doc_id is the later one. ``keep_versions`` leaves a document whole if it is a copy
-    or an edited version of an earlier one, for a document-level step to decide on. A null text stays null and counts as one
+    Of two documents the one with the larger doc_id is the later one. ``keep_versions`` leaves a document whole if
+    ``near_duplicates`` links it with an earlier one that loses nothing itself, so that one of the two goes as a whole later. A null text stays null and counts as one
     empty line, as does an empty text; a copy may lose all of its lines. ``doc_id`` must be unique and not null; other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     kind = dict(texts.dtypes)["doc_id"]
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     by_doc = materialize(texts.select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-                                      F.transform(lines, lambda x: F.length(x)).alias("chars"),
-                                      F.transform(lines, lambda x: F.array_min(F.transform(words(x), lambda w: F.xxhash64(w)))).alias("least")))
+                                      F.transform(lines, lambda x: F.length(x)).alias("chars")))
     held = by_doc.select("doc_id", F.explode(F.arrays_zip("lines", "chars")).alias("x")).filter("x.chars > 0").select(
         "doc_id", F.col("x.lines").alias("line")).distinct()
     holders = held.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("holders")).filter("holders > 1")
@@ -120,12 +102,14 @@ def remove_shared_blocks(docs: DataFrame, min_chars: int = 80, keep_versions: bo
     pairs = (shared.select("doc_id", "earlier")
              .unionByName(rare.join(rare.withColumnRenamed("doc_id", "earlier"), "line").select("doc_id", "earlier"))
              .filter("earlier < doc_id").distinct())
-    aligned = (pairs.join(by_doc.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"), F.col("least").alias("earlier_least")), "earlier")
-               .join(by_doc, "doc_id").select("doc_id", "earlier_lines", "lines", "chars", "earlier_least", "least")
-               .mapInArrow(_aligner(min_chars), f"doc_id {kind}, removed array<int>, version boolean"))
-    removed = aligned.filter(F.size("removed") > 0).groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"), F.max("version").alias("version"))
+    aligned = materialize(
+        pairs.join(by_doc.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+        .join(by_doc, "doc_id").select("doc_id", "earlier", "earlier_lines", "lines", "chars")
+        .mapInArrow(_aligner(min_chars), f"doc_id {kind}, earlier {kind}, removed array<int>").filter(F.size("removed") > 0))
+    removed = aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
     if keep_versions:
-        removed = removed.filter("not version")
-    return texts.join(removed.select("doc_id", "removed"), "doc_id", "left").mapInArrow(
+        from_whole = aligned.join(aligned.select(F.col("doc_id").alias("earlier")).distinct(), "earlier", "left_anti")
+        versions = similar_pairs(texts, from_whole.select(F.col("earlier").alias("a"), F.col("doc_id").alias("b")))
+        removed = removed.join(versions.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    return texts.join(removed, "doc_id", "left").mapInArrow(
         _without_lines, f"doc_id {kind}, text string, n_lines long, n_removed_lines long")

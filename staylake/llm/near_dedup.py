@@ -180,6 +180,17 @@ def _similar_by_difference(percent: int) -> Column:
     return unlisted | (100 * (both - apart) >= percent * (both + apart))
 
 
+def _with_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text")
+
+
+def similar_pairs(texts: DataFrame, pairs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The pairs (a, b) of doc_ids that ``near_duplicates`` links: those whose full shingle sets are similar enough."""
+    kind = dict(texts.dtypes)["doc_id"]
+    return _with_texts(texts, pairs).mapInArrow(_confirm(width, percent), f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: the component of near duplicates it belongs to, and whether it is the one kept.
 
@@ -206,21 +217,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     banded = materialize(crowded.select("band", "id").join(heads.select("band", F.col("first.id").alias("head")), "band"))
     release(crowded)
 
-    def with_texts(pairs: DataFrame) -> DataFrame:
-        of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
-        return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar enough."""
-        return materialize(with_texts(pairs).mapInArrow(_confirm(width, percent), f"a {kind}, b {kind}"))
-
     def with_bits(pairs: DataFrame) -> DataFrame:
         return (pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("a_bits")), "a")
                 .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("b_bits")), "b")
                 .filter(_may_reach(F.col("a_bits"), F.col("b_bits"), percent)).select("a", "b"))
 
     to_heads = with_bits(banded.filter("id != head").select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct())
-    links = confirmed(to_heads)
+    links = materialize(similar_pairs(texts, to_heads, width, percent))
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "id")
 
     # Members outside their band head's component may still resemble another member, in whatever component.
@@ -232,7 +235,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     fine = materialize(texts.join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                        .mapInArrow(_signatures(width, FINE_HASHES, FINE_BITS), signature).select(F.col("doc_id").alias("id"), "bits", "bands"))
     to_head = unsettled.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    differences = materialize(with_texts(to_head).mapInArrow(_differences(width), f"a {kind}, b {kind}, size long, difference array<long>"))
+    differences = materialize(_with_texts(texts, to_head).mapInArrow(_differences(width), f"a {kind}, b {kind}, size long, difference array<long>"))
     unsettled = unsettled.join(fine, "id").join(differences.withColumnsRenamed({"a": "id", "b": "head"}), ["id", "head"])
     outside = unsettled.filter("outside").select(
         "band", F.col("id").alias("x"), F.col("component").alias("x_component"),
@@ -248,7 +251,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         & _may_reach(F.col("x_bits"), F.col("y_bits"), percent, FINE_HASHES, FINE_BITS)
         & _similar_by_difference(percent)
         & (F.array_intersect("x_bands", "y_bands")[0] == outside["band"]))  # a pair counts in its first common band only
-    more = confirmed(open_pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    late = open_pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    more = materialize(similar_pairs(texts, late, width, percent))
     release(banded, placed)
     # Components that late links join are merged as nodes of a graph of their own.
     of = lambda side: parts.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component"))

@@ -166,6 +166,16 @@ def test_shared_lines_go_from_the_later_document(spark, docs, texts):
     assert all(versions[d] == (0,) for d in range(100, 125)) and versions[170][0] > 0
 
 
+def test_only_near_duplicates_of_whole_documents_stay_whole(spark):
+    line = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    passage, rest = line("shared"), [line(f"rest{i}") for i in range(12)]
+    long = "\n".join([passage, *rest])
+    texts = {1: long, 2: f"{passage}\nand a few words", 3: long + "\none more", 4: "\n".join([passage, *rest[:8], line("new"), line("newer")]),
+             5: "\n".join([passage, line("own")]), 6: "\n".join([passage, line("own")])}
+    kept = by_id(remove_shared_blocks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), keep_versions=True), "text")
+    assert kept == {1: (long,), 2: ("and a few words",), 3: (texts[3],), 4: (f"{line('new')}\n{line('newer')}",), 5: (line("own"),), 6: ("",)}
+
+
 def test_licenses_come_from_notices_or_the_nearest_folder(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     rows = [("r/LICENSE", mit), ("r/a/x.py", "code"), ("r/a/b/LICENSE", apache), ("r/a/b/c/y.py", "code"), ("r/a/b/z.py", f"code\n{mit}\ncode"),
