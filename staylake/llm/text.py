@@ -77,11 +77,11 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class Spans:
-    """Fingerprints of any byte spans of an array, from one pass of prefix sums."""
+    """Fingerprints of any spans of an array of bytes or 64-bit fingerprints, from one pass of prefix sums."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_SYMBOL[data] * _power(_BASE, len(data)), out=self.sums[1:])
+        np.cumsum((_SYMBOL[data] if data.dtype == np.uint8 else data) * _power(_BASE, len(data)), out=self.sums[1:])
         self.back = _power(pow(_BASE, -1, 2**64), len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -78,6 +78,17 @@ def without_repeats(texts, length=100):
     return out
 
 
+def without_shared_blocks(texts, min_chars=80):
+    seen, out = set(), {}
+    for d in sorted(texts):
+        lines = texts[d]
+        blocks = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1) if sum(map(len, lines[i:j])) >= min_chars]
+        gone = {k for i, j in blocks if tuple(lines[i:j]) in seen for k in range(i, j)}
+        seen.update(tuple(lines[i:j]) for i, j in blocks)
+        out[d] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    return out
+
+
 def unigram_scores(texts, training):
     tokens = {d: [*words(t, lower=True), None] for d, t in texts.items()}
     counts = Counter(w for d in training for w in tokens[d])

@@ -166,6 +166,15 @@ def test_shared_lines_go_from_the_later_document(spark, docs, texts):
     assert all(versions[d] == (0,) for d in range(100, 125)) and versions[170][0] > 0
 
 
+def test_shared_blocks_go_in_any_order_and_from_any_number_of_documents(spark):
+    """Random lines made up for the test, few enough that documents repeat and reorder each other's blocks."""
+    rng = random.Random(11)
+    pool = ["", *(f"{i} " * rng.randint(1, 30) for i in range(40))]
+    texts = {d: [x for _ in range(rng.randint(1, 6)) for at in [rng.randrange(40)] for x in pool[at:at + rng.randint(1, 5)]] for d in range(120)}
+    found = by_id(remove_shared_blocks(spark.createDataFrame([(d, "\n".join(t)) for d, t in texts.items()], "doc_id long, text string")), "text")
+    assert found == {d: (t,) for d, t in brute.without_shared_blocks(texts).items()}
+
+
 def test_only_near_duplicates_of_whole_documents_stay_whole(spark):
     line = lambda name: " ".join(f"{name}{i}" for i in range(20))
     passage, rest = line("shared"), [line(f"rest{i}") for i in range(12)]
