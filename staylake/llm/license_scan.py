@@ -2,7 +2,8 @@
 
 Passages are compared with licence templates by the cosine of sparse TF-IDF vectors. Words are weighted by how rare they are in
 the scanned files. A passage can only reach the threshold if it has one of a template's heaviest words, so texts without any of
-them are passed over unsplit. A file without a notice takes the licence of the closest ancestor directory that has a licence file.
+them are passed over unsplit. Passages that could reach it if their other words were in every file are scored with those words'
+real weights, joined from the table of file counts. A file without a notice takes the licence of the closest ancestor directory that has a licence file.
 """
 
 from __future__ import annotations
@@ -52,45 +53,84 @@ class TemplateIndex:
                 self.names.append(name)
         self.needed = re.compile("|".join(sorted(map(re.escape, needed), key=len, reverse=True)))
 
-    def best(self, passage: str) -> tuple[float, str | None]:
+    def best(self, words: Counter) -> tuple[float, str | None, float, dict[str, int]]:
+        """The closest template's dot product with a passage and its name, the passage's squared length, and its words without a weight yet."""
         scores: Counter = Counter()
-        for word, value in _unit(_words(passage), self.weight).items():
-            for at, other in self.by_word.get(word, ()):
+        square, others = 0.0, {}
+        for word, n in words.items():
+            if word not in self.by_word:
+                others[word] = n
+                continue
+            value = n * self.weight(word)
+            square += value * value
+            for at, other in self.by_word[word]:
                 scores[at] += value * other
         if not scores:
-            return 0.0, None
+            return 0.0, None, square, others
         at = max(scores, key=lambda i: (scores[i], -i))
-        return scores[at], self.names[at]
+        return scores[at], self.names[at], square, others
 
 
-def _count_files(vocabulary: frozenset):
-    def count(batches):
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column("text").to_pylist():
-                found.update(vocabulary.intersection(_WORD.findall((text or "").lower())))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+def _count_files(batches):
+    """In how many texts each word occurs, added up within a task as far as memory allows."""
+    found: Counter = Counter()
+    rows = lambda: pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            found.update(set(_WORD.findall((text or "").lower())))
+            if len(found) > 500_000:
+                yield rows()
+                found.clear()
+    yield rows()
+
+
+def _passages(text: str, index: TemplateIndex) -> list[Counter]:
+    """The words of every line and paragraph that has a needed word."""
+    return [_words(p) for p in {*text.split("\n"), *re.split(r"\n\s*\n", text)} if index.needed.search(p.lower())]
 
-    return count
+
+_CANDIDATES = "array<struct<license:string,dot:double,square:double,words:array<struct<word:string,n:long>>>>"
 
 
 def _matcher(templates, files_with, n_files, threshold):
     def match(batches):
         index = TemplateIndex(templates, files_with, n_files, threshold)
+        kind = pa.list_(pa.struct([("license", pa.string()), ("dot", pa.float64()), ("square", pa.float64()),
+                                   ("words", pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))]))
         for batch in batches:
-            names, scores = [], []
+            found = []
             for text in batch.column("text").to_pylist():
-                best = (0.0, None)
+                candidates = []
                 if text and index.needed.search(text.lower()):
-                    passages = {*text.split("\n"), *re.split(r"\n\s*\n", text)}
-                    best = max((index.best(p) for p in passages if index.needed.search(p.lower())), key=lambda x: (x[0], x[1] or ""), default=best)
-                names.append(best[1] if best[0] >= threshold else None)
-                scores.append(best[0] if best[0] >= threshold else None)
-            yield pa.RecordBatch.from_pydict({"path": batch.column("path"), "license": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())})
+                    for passage in _passages(text, index):
+                        dot, name, square, others = index.best(passage)
+                        # A word weighs least, 1, if every file has it.
+                        if name and dot >= threshold * math.sqrt(square + sum(n * n for n in others.values())):
+                            candidates.append({"license": name, "dot": dot, "square": square, "words": [{"word": w, "n": n} for w, n in others.items()]})
+                found.append(candidates)
+            yield pa.RecordBatch.from_pydict({"path": batch.column("path"), "candidates": pa.array(found, kind)})
 
     return match
 
 
+def _notices(files: DataFrame, templates: dict[str, list[str]], threshold: float) -> DataFrame:
+    """path, license and score of every file by its own passages alone."""
+    vocabulary = sorted({w for texts in templates.values() for t in texts for w in _words(t)})
+    counts = materialize(files.select("text").mapInArrow(_count_files, "word string, n long").groupBy("word").agg(F.sum("n").alias("files")))
+    known = {r["word"]: r["files"] for r in counts.filter(F.col("word").isin(vocabulary)).collect()}
+    n_files = files.count()
+    matched = materialize(files.mapInArrow(_matcher(templates, known, n_files, threshold), f"path string, candidates {_CANDIDATES}")
+                          .withColumn("file", F.monotonically_increasing_id()))
+    passages = matched.select("file", F.posexplode("candidates").alias("at", "x")).select("file", "at", "x.*")
+    weight = F.log((1 + n_files) / (1 + F.col("files"))) + 1
+    others = (passages.select("file", "at", F.explode("words").alias("x")).select("file", "at", "x.*").join(counts, "word")
+              .groupBy("file", "at").agg(F.sum(F.pow(F.col("n") * weight, F.lit(2))).alias("rest")))
+    score = F.col("dot") / F.sqrt(F.col("square") + F.coalesce("rest", F.lit(0.0)))
+    best = (passages.drop("words").join(others, ["file", "at"], "left").select("file", "license", score.alias("score"))
+            .filter(F.col("score") >= threshold).groupBy("file").agg(F.max(F.struct("score", "license")).alias("best")))
+    return matched.select("file", "path").join(best, "file", "left").select("path", "best.license", "best.score")
+
+
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """One row per file of (path, text): path, license, score and ``found_in``, the file whose notice decides.
 
@@ -100,10 +140,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     """
     templates = templates or TEMPLATES
     rows = files.filter("path is not null").select("path", "text")
-    vocabulary = frozenset(w for texts in templates.values() for t in texts for w in _words(t))
-    counts = rows.select("text").mapInArrow(_count_files(vocabulary), "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    own = materialize(rows.mapInArrow(_matcher(templates, {r["word"]: r["n"] for r in counts}, rows.count(), threshold),
-                                      "path string, license string, score double"))
+    own = materialize(_notices(rows, templates, threshold))
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     is_license = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)

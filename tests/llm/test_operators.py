@@ -194,6 +194,13 @@ def test_licenses_come_from_notices_or_the_nearest_folder(spark):
                      "q/x.py": None, "top.py": None}
 
 
+def test_common_words_do_not_hide_a_notice(spark):
+    notice = "Dear reader, our project was released under the MIT License."
+    rows = [("a/notice.txt", notice)] + [(f"b/{i}.txt", "dear reader, our project was born here") for i in range(3000)]
+    found = scan_licenses(spark.createDataFrame(rows, "path string, text string")).filter("license is not null").collect()
+    assert [(r["path"], r["license"]) for r in found] == [("a/notice.txt", "MIT")]
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules, near_duplicates, exact_duplicates, remove_repeated_bytes, remove_shared_blocks, lambda d: score_texts(d, d),
     lambda d: mix_sources(d.select("doc_id", "source", word_count(F.col("text")).alias("size"))), lambda d: pack_documents(d, RANKS),
