@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,20 +40,21 @@ class TemplateIndex:
 
     def __init__(self, templates: dict[str, list[str]], files_with: dict[str, int], n_files: int, threshold: float):
         self.weight = lambda w: math.log((1 + n_files) / (1 + files_with.get(w, 0))) + 1
-        self.names, self.by_word, needed = [], {}, set()
+        self.names, self.by_word, self.lengths = [], {}, {}  # lengths: for each needed word, of the templates that need it
         for name, texts in templates.items():
             for text in texts:
-                vector = _unit(_words(text), self.weight)
+                words = _words(text)
+                vector = _unit(words, self.weight)
                 rest = 1.0
                 for word, value in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
                     if rest < threshold * threshold:  # the words left cannot reach the threshold by themselves
                         break
-                    needed.add(word)
+                    self.lengths.setdefault(word, set()).add(words.total())
                     rest -= value * value
                 for word, value in vector.items():
                     self.by_word.setdefault(word, []).append((len(self.names), value))
                 self.names.append(name)
-        self.needed = re.compile("|".join(sorted(map(re.escape, needed), key=len, reverse=True)))
+        self.needed = re.compile("|".join(sorted(map(re.escape, self.lengths), key=len, reverse=True)))
 
     def best(self, words: Counter) -> tuple[float, str | None, float, dict[str, int]]:
         """The closest template's dot product with a passage and its name, the passage's squared length, and its words without a weight yet."""
@@ -85,8 +88,33 @@ def _count_files(batches):
 
 
 def _passages(text: str, index: TemplateIndex) -> list[Counter]:
-    """The words of every line and paragraph that has a needed word."""
-    return [_words(p) for p in {*text.split("\n"), *re.split(r"\n\s*\n", text)} if index.needed.search(p.lower())]
+    """The words of every line, paragraph and run of lines that has a needed word.
+
+    Runs are about as long as a template that needs the word, so a notice wrapped over comment lines is compared without the code
+    around it. Lines without words, such as bare comment marks, separate paragraphs.
+    """
+    lines = [_WORD.findall(line) for line in text.lower().split("\n")]
+    before = [0, *accumulate(map(len, lines))]
+    ranges = set()
+    for at, words in enumerate(lines):
+        lengths = set().union(*(index.lengths[w] for w in words if w in index.lengths))
+        if not lengths:
+            continue
+        ranges.add((at, at + 1))
+        for length in lengths:
+            start = at
+            while start >= 0 and before[at] - before[start] < length:
+                if lines[start]:
+                    end = bisect_left(before, before[start] + length, start + 1)
+                    ranges.update((start, e) for e in (end - 1, end) if at < e <= len(lines))
+                start -= 1
+    start = 0
+    for at, words in enumerate([*lines, []]):
+        if not words:
+            if any(w in index.lengths for line in lines[start:at] for w in line):
+                ranges.add((start, at))
+            start = at + 1
+    return [Counter(chain.from_iterable(lines[i:j])) for i, j in ranges]
 
 
 _CANDIDATES = "array<struct<license:string,dot:double,square:double,words:array<struct<word:string,n:long>>>>"
@@ -134,7 +162,7 @@ def _notices(files: DataFrame, templates: dict[str, list[str]], threshold: float
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """One row per file of (path, text): path, license, score and ``found_in``, the file whose notice decides.
 
-    Notices are single lines or paragraphs of the text, wherever they stand. Paths use ``/``. A file without a notice of its own
+    Notices are lines, paragraphs or runs of lines of the text, wherever they stand. Paths use ``/``. A file without a notice of its own
     inherits; license, score and found_in are null if no licence file lies above it. If a directory has several licence files, the best
     score decides, then the path. A null text has no notice; rows with a null path are dropped; repeated paths keep their rows.
     """

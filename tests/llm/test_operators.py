@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from staylake.llm.exact_dedup import exact_duplicates
 from staylake.llm.language_id import identify_languages, train_language_models
 from staylake.llm.license_scan import scan_licenses
+from staylake.llm.license_templates import TEMPLATES
 from staylake.llm.line_dedup import patience_blocks, remove_shared_blocks
 from staylake.llm.near_dedup import near_duplicates
 from staylake.llm.packing import pack_documents, packing_plan
@@ -201,6 +203,15 @@ def test_common_words_do_not_hide_a_notice(spark):
     assert [(r["path"], r["license"]) for r in found] == [("a/notice.txt", "MIT")]
 
 
+@pytest.mark.parametrize("mark", ["# ", " * ", "// "])
+def test_wrapped_notices_above_code(spark, mark):
+    code = "\n".join(f"value_{i} = compute_{i}(first_{i}, second_{i})" for i in range(60))
+    notices = {name: max(TEMPLATES[name], key=len) for name in ("GPL-3.0", "BSD-3-Clause", "MIT")}
+    rows = [(name, "\n".join([f"{mark}Copyright the authors", mark, *(mark + x for x in textwrap.wrap(text, 60)), code])) for name, text in notices.items()]
+    found = scan_licenses(spark.createDataFrame(rows + [("none", code)], "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {name: name for name in notices} | {"none": None}
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules, near_duplicates, exact_duplicates, remove_repeated_bytes, remove_shared_blocks, lambda d: score_texts(d, d),
     lambda d: mix_sources(d.select("doc_id", "source", word_count(F.col("text")).alias("size"))), lambda d: pack_documents(d, RANKS),
