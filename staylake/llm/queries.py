@@ -17,6 +17,7 @@ from staylake.llm.quality_rules import quality_rules
 from staylake.llm.repeated_bytes import remove_repeated_bytes
 from staylake.llm.source_mixing import mix_sources
 from staylake.llm.text import word_count
+from staylake.llm.toxicity import learn_toxicity, score_toxicity
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -78,3 +79,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     found = identify_languages(docs, train_language_models(docs.filter(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), *found.columns[1:])
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity by a model learned from labelled documents, a quarter of which are held out."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    found = score_toxicity(docs, learn_toxicity(docs, labels.filter(~held_out(4, 2))))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), *found.columns[1:])
