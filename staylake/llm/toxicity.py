@@ -129,7 +129,7 @@ class ToxicityModel:
     offset: float = 0.0
 
     def strongest(self, texts: list[str | None]) -> np.ndarray:
-        """The margin of every text's most toxic word; the constant for texts without words."""
+        """The margin of every text's most toxic word; -1 or the constant, if that is lower, for texts without words."""
         characters, at = _characters(texts)
         words = Words.of(characters, self.alphabet)
         codes, sums = words.codes, np.zeros(len(words.starts))
@@ -141,9 +141,9 @@ class ToxicityModel:
             first = words.starts - 1
             sums += total[np.maximum(words.ends - b + 1, first)] - total[first]
         margins = sums / words.scales() + self.constant
-        out = np.full(len(texts), min(self.constant, -1.0))
+        out = np.full(len(texts), -np.inf)
         np.maximum.at(out, np.searchsorted(at, words.starts, "right") - 1, margins)
-        return out
+        return np.where(np.isneginf(out), min(self.constant, -1.0), out)
 
 
 def fit_words(text: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 240, penalty: float = 1e-5) -> ToxicityModel:
