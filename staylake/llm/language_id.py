@@ -23,7 +23,10 @@ DISCOUNT = 0.75
 NO_LANGUAGE = "und"
 CALIBRATION_PERCENT = 20
 CACHED_WORDS = 300_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+MODEL_WORDS = 100_000
+# Word characters that are numbers, such as superscripts, fractions and Roman numerals, aren't letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +86,8 @@ class CharModels:
 def fit_char_models(counts: pd.DataFrame) -> CharModels:
     """Models from counted words (lang, word, n). Lower orders count in how many contexts a character occurs, as Kneser and Ney do."""
     languages = sorted(counts["lang"].unique())
+    if not languages:
+        return CharModels([], [], [], 1)
     per_language = []
     letters = 1
     for lang in languages:
@@ -162,20 +167,32 @@ def _detector(shared, rejection: float):
 def train_language_models(labelled: DataFrame, texts_per_language: int = 1000) -> CharModels:
     """Models from labelled texts of (doc_id, text, lang), about ``texts_per_language`` whole texts of each language.
 
-    The texts are drawn by a hash of doc_id. A fifth of them only calibrate rejection. Rows with a null lang or text are ignored.
+    The texts are drawn by a hash of doc_id. Of their words, the MODEL_WORDS commonest per language are learned (on average). In
+    languages of ten texts or more, a fifth only calibrates rejection. Rows with a null lang or text are ignored. Without any
+    labelled text that has letters, the models know no language.
     """
     usable = labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
-    shares = usable.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("share"))
+    texts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not texts:
+        return fit_char_models(pd.DataFrame({"lang": [], "word": [], "n": []}))
+    # Languages are few, so their shares go into the plan and the texts stay where they are.
+    share = F.create_map(*[F.lit(x) for lang, n in texts.items() for x in (lang, texts_per_language / n)])
+    held_back = F.create_map(*[F.lit(x) for lang, n in texts.items() for x in (lang, CALIBRATION_PERCENT if n >= 10 else 0)])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    drawn = usable.join(shares, "lang").filter(draw < F.col("share")).withColumn(
-        "calibrates", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(100)) < CALIBRATION_PERCENT)
+    drawn = usable.filter(draw < share[F.col("lang")]).withColumn(
+        "calibrates", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(100)) < held_back[F.col("lang")])
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
-    counts = drawn.filter("not calibrates").select("lang", word).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas()
+
+    def commonest(rows: DataFrame) -> pd.DataFrame:
+        return (rows.select("lang", word).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy(F.desc("n"), "word", "lang").limit(MODEL_WORDS * len(texts)).toPandas())
+
+    counts = commonest(drawn.filter("not calibrates"))
     if counts.empty:  # too few texts to hold any back
-        counts = drawn.select("lang", word).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas()
-    if counts.empty:
-        raise ValueError("no labelled text with letters to learn languages from")
+        counts = commonest(drawn)
     model = fit_char_models(counts)
+    if not model.languages:
+        return model
     shared = drawn.sparkSession.sparkContext.broadcast(model)
 
     def own_costs(batches):
@@ -202,8 +219,12 @@ def identify_languages(docs: DataFrame, model: CharModels, rejection: float = 15
     ``und`` stands for a text that is null or has no letter; it counts as rejected. Any other text gets its best language, and
     is rejected if its cost exceeds that language's usual cost by over ``rejection`` times the usual spread, plus what chance adds
     in short texts. At the default, texts in two learned languages stay and strings of random letters go. Only the text is read.
+    Models without a language give every text ``und`` and reject only those without letters.
     """
     texts = docs.select("doc_id", "text")
     kind = dict(texts.dtypes)["doc_id"]
+    if not model.languages:
+        return texts.select("doc_id", F.lit(NO_LANGUAGE).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("cost"),
+                            (~F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}")).alias("rejected"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return texts.mapInArrow(_detector(shared, rejection), f"doc_id {kind}, lang_pred string, score double, cost double, rejected boolean")

@@ -151,5 +151,6 @@ def remove_shared_blocks(docs: DataFrame, min_chars: int = 80, keep_versions: bo
         from_whole = aligned.join(aligned.select(F.col("doc_id").alias("earlier")).distinct(), "earlier", "left_anti")
         versions = similar_pairs(texts, from_whole.select(F.col("earlier").alias("a"), F.col("doc_id").alias("b")))
         removed = removed.join(versions.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_anti")
-    return texts.join(removed, "doc_id", "left").mapInArrow(
+    # The same join at every size, so that disk use grows in proportion.
+    return texts.join(removed.hint("merge"), "doc_id", "left").mapInArrow(
         _without_lines, f"doc_id {kind}, text string, n_lines long, n_removed_lines long")

@@ -111,7 +111,7 @@ def test_languages_of_unseen_texts(spark):
     prose = lambda lang: " ".join("".join(rng.choice(syllables[lang]) for _ in range(rng.randint(1, 4))) for _ in range(40))
     labelled = spark.createDataFrame([(i, prose(lang), lang) for i, lang in enumerate(["aa", "bb"] * 60)] + [(900, None, "aa"), (901, "kati", None)],
                                      "doc_id long, text string, lang string")
-    odd = {1000: None, 1001: "", 1002: "12 34 %", 1003: " ".join("".join(rng.choice("qxzvwjy") for _ in range(7)) for _ in range(80))}
+    odd = {1000: None, 1001: "", 1002: "12\u00b2 \u00bd %", 1003: " ".join("".join(rng.choice("qxzvwjy") for _ in range(7)) for _ in range(80))}
     new = spark.createDataFrame([(i, prose(lang)) for i, lang in enumerate(["aa", "bb"] * 20)] + list(odd.items()), "doc_id long, text string")
     found = by_id(identify_languages(new, train_language_models(labelled)), "lang_pred", "rejected", "score")
     assert all(found[i][:2] == (["aa", "bb"][i % 2], False) for i in range(40))
@@ -119,6 +119,18 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= score <= 1 for _, _, score in found.values())
 
 
+def test_languages_with_few_or_no_labelled_texts(spark, no_docs):
+    schema = "doc_id long, text string, lang string"
+    rare = spark.createDataFrame([(i, "karoti menka roka", "aa") for i in range(40)] + [(100, "schung ereinsch", "bb")], schema)
+    found = by_id(identify_languages(rare, train_language_models(rare)), "lang_pred")
+    assert found[100] == ("bb",) and found[0] == ("aa",)
+    for labelled in (no_docs, spark.createDataFrame([(1, "kati", None), (2, None, "aa")], schema), spark.createDataFrame([(1, "12", "aa")], schema)):
+        model = train_language_models(labelled)
+        texts = spark.createDataFrame([(1, "kati"), (2, "12\u00b2"), (3, None)], "doc_id long, text string")
+        assert by_id(identify_languages(texts, model), "lang_pred", "rejected") == {1: ("und", False), 2: ("und", True), 3: ("und", True)}
+        assert identify_languages(no_docs, model).count() == 0
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 

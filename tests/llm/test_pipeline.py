@@ -18,3 +18,10 @@ def test_stages(spark, docs, texts):
     assert set(range(100)) <= set(lines) and len(lines[170]["text"]) < len(texts[170])
     assert set(range(10)) <= set(distinct) and set(range(100, 125)).isdisjoint(distinct)
     assert set(packed) == set(mixed)
+
+
+def test_stages_of_an_empty_table(spark, no_docs):
+    rows = no_docs.select("doc_id", "text", "lang", "source", "n").withColumnRenamed("n", "n_chars")
+    for _, stage in pipeline.STAGES:
+        rows = stage(spark, rows, "")
+        assert rows.count() == 0
