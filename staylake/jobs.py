@@ -357,3 +357,8 @@ def payment_flags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overbooking_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overbooking alerts raised as bookings arrive, against every earlier stay of the room."""
     return incremental.overbooking_alerts_stream(spark, tables_dir, dataset_root(spark, tables_dir))
+
+
+def booking_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per booking, kept up to date from a stream of bookings."""
+    return _project(incremental.booking_current_state_stream(spark, tables_dir, dataset_root(spark, tables_dir)), "bookings")

@@ -33,6 +33,13 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order: tuple[str, ...] = LA
         .select(*df.columns)
 
 
+def keep_last(df: DataFrame, keys: list[str], order: tuple[str, ...] = LANDING_ORDER) -> DataFrame:
+    """One row per key: the last in ``order``, whole, also where it has nulls. Planned like ``dedup_keep_first``."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_last")
+    return df.groupBy(*keys).agg(last).select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in df.columns])
+
+
 def first_rows(df: DataFrame, key: str, values: list[str], order: tuple[str, ...] = LANDING_ORDER) -> DataFrame:
     """``key`` plus ``values`` from the first landed row of each non-null key."""
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_first")

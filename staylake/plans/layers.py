@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, kpis, overlaps
-from staylake.operators.quality import data_columns
-from staylake.schemas import INGESTION_DATE, TABLES
+from staylake.operators.quality import column_audit, data_columns
+from staylake.schemas import INGESTION_DATE, TABLES, silver_columns
 from staylake.sources.lake import read_layer, write_if_nonempty, write_layer
-from staylake.sources.landing import discover_tables, with_landing_order
+from staylake.sources.landing import discover_tables, read_table, with_landing_order
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +28,6 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def read_landing(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """A landing table as raw as possible: Parquet as stored, CSV as text (no inference)."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("inferSchema", "false")
-    return with_landing_order(reader.load(path), fmt)
-
-
 def run_bronze(spark: SparkSession, landing_dir: str, root: str, fmt: str = "parquet",
                ingested_at: dt.datetime | None = None) -> DataFrame:
     """Lands every raw table found in ``landing_dir`` in Bronze, unchanged.
@@ -52,7 +44,7 @@ def run_bronze(spark: SparkSession, landing_dir: str, root: str, fmt: str = "par
     report = []
     for name, (path, src_fmt) in found.items():
         try:
-            raw = read_landing(spark, path, src_fmt)
+            raw = with_landing_order(read_table(spark, path, src_fmt), src_fmt)
             ncols = len(data_columns(raw))
             rows = write_layer(raw.withColumn(INGESTION_DATE, F.lit(stamp).cast("timestamp")),
                                root, BRONZE, name, fmt)
@@ -63,6 +55,11 @@ def run_bronze(spark: SparkSession, landing_dir: str, root: str, fmt: str = "par
     return _report(spark, report, "table_name string, rows bigint, columns int")
 
 
+def read_silver(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A Silver table with its declared types, also where the layer is kept as text."""
+    return cleaning.typed(read_layer(spark, root, SILVER, name, fmt), name)
+
+
 def run_silver(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Cleans the five Bronze tables into typed Silver tables; bookings are written before payments,
     and payments are judged against the written Silver bookings.
@@ -81,7 +78,7 @@ def run_silver(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFram
         rows_in = bronze[name].count()
         rows_out = write_layer(cleaners[name](bronze[name]), root, SILVER, name, fmt)
         report.append((name, rows_in, rows_out))
-    silver_bookings = read_layer(spark, root, SILVER, "bookings", fmt)
+    silver_bookings = read_silver(spark, root, "bookings", fmt)
     rows_in = bronze["payments"].count()
     rows_out = write_layer(cleaning.clean_payments(bronze["payments"], silver_bookings), root, SILVER,
                            "payments", fmt)
@@ -107,9 +104,7 @@ def run_gold(spark: SparkSession, root: str, fmt: str = "parquet", skip_empty: b
     An empty KPI is skipped (its previous table survives) unless ``skip_empty``
     is False. Returns (kpi, rows, written).
     """
-    bookings = read_layer(spark, root, SILVER, "bookings", fmt)
-    payments = read_layer(spark, root, SILVER, "payments", fmt)
-    customers = read_layer(spark, root, SILVER, "customers", fmt)
+    bookings, payments, customers = (read_silver(spark, root, n, fmt) for n in ("bookings", "payments", "customers"))
     report = []
     for name, plan in gold_plans(bookings, payments, customers).items():
         rows, written = write_if_nonempty(plan, root, GOLD, name, fmt, skip_empty)
@@ -128,3 +123,28 @@ def run_refresh(spark: SparkSession, landing_dir: str, root: str, fmt: str = "pa
             + [(SILVER, r.table_name, r.rows_out) for r in silver]
             + [(GOLD, r.kpi, r.rows) for r in gold])
     return _report(spark, rows, "layer string, table_name string, rows bigint")
+
+
+def refresh_and_audit(spark: SparkSession, landing_dir: str, root: str, fmt: str = "csv") -> DataFrame:
+    """Refreshes all three layers, kept as ``fmt``, and counts the rows and nulls of every column that they hold afterwards.
+
+    Comparing a column's nulls between layers shows where values were lost. The tables are read back from their files. An empty KPI
+    isn't written; its columns are listed with no rows. Columns that the stages add (landing order, ingestion time) are left out.
+    Returns (layer, table_name, column_name, rows, nulls).
+    """
+    tables = run_bronze(spark, landing_dir, root, fmt).collect()
+    run_silver(spark, root, fmt)
+    written = {r["kpi"]: r["written"] for r in run_gold(spark, root, fmt).collect()}
+    audits = []
+    for name in (r["table_name"] for r in tables):
+        bronze = read_layer(spark, root, BRONZE, name, fmt)
+        audits.append(column_audit(bronze, BRONZE, name, data_columns(bronze)))
+        audits.append(column_audit(read_layer(spark, root, SILVER, name, fmt), SILVER, name, silver_columns(name)))
+    plans = gold_plans(*(read_silver(spark, root, n, fmt) for n in ("bookings", "payments", "customers")))
+    for name, plan in plans.items():
+        table = read_layer(spark, root, GOLD, name, fmt) if written[name] else spark.createDataFrame([], plan.schema)
+        audits.append(column_audit(table, GOLD, name, plan.columns))
+    report = audits[0]
+    for audit in audits[1:]:
+        report = report.unionByName(audit)
+    return report

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.config import materialize, release
+from staylake.schemas import INGESTION_DATE, SOURCE_ROW
+from staylake.sources.landing import CSV_OPTIONS, read_table
+
+# CSV files can't be split between tasks, so none may grow without limit.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def layer_path(root: str, layer: str, name: str) -> str:
@@ -17,11 +22,15 @@ def layer_path(root: str, layer: str, name: str) -> str:
 
 
 def read_layer(spark: SparkSession, root: str, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A table of a layer; a missing table raises, which fails the stage."""
-    reader = spark.read.format(fmt)
+    """A table of a layer; a missing table raises, which fails the stage.
+
+    A CSV layer's columns are text, except the row position and the ingestion time.
+    """
+    df = read_table(spark, layer_path(root, layer, name), fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(layer_path(root, layer, name))
+        types = {SOURCE_ROW: "long", INGESTION_DATE: "timestamp"}
+        df = df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+    return df
 
 
 def write_layer(df: DataFrame, root: str, layer: str, name: str, fmt: str = "parquet",
@@ -29,9 +38,11 @@ def write_layer(df: DataFrame, root: str, layer: str, name: str, fmt: str = "par
     """Overwrites a table and returns the number of rows written."""
     obs = Observation(f"write_{layer}_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if fmt == "csv":
+        observed = observed.select([F.col(c).cast("string").alias(c) for c in observed.columns])
     writer = observed.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=str(CSV_ROWS_PER_FILE))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(layer_path(root, layer, name))

@@ -15,6 +15,13 @@ from staylake.schemas import SOURCE_FILE, SOURCE_ROW, TABLES
 
 FORMATS = ("parquet", "csv")
 
+# Every value survives being written and read with these settings: quotes, commas, line breaks, white space at its ends, 'NA'.
+# Only null and empty text become one, null. A record may span lines, so a file is read by one task.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true", "inferSchema": "false",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "",
+}
+
 
 def with_landing_order(df: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Adds ``_source_file`` and ``_source_row`` from the scan's file metadata.
@@ -36,14 +43,19 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """A table's files as stored; CSV as text, so that codes such as 'NA' and '007' survive unchanged.
+
+    Large CSV files without line breaks in values can be read with ``multi_line`` off, which splits them between tasks.
+    """
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()} if fmt == "csv" else {}
+    return spark.read.format(fmt).options(**options).load(path)
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet",
-             landing_order: bool = True) -> DataFrame:
+             landing_order: bool = True, multi_line: bool = True) -> DataFrame:
     """One raw table as landed, optionally with its landing order."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        # Raw text: no inference, so codes such as 'NA' and '007' survive unchanged.
-        reader = reader.option("header", "true").option("escape", '"').option("inferSchema", "false")
-    df = reader.load(table_path(tables_dir, name, fmt))
+    df = read_table(spark, table_path(tables_dir, name, fmt), fmt, multi_line)
     return with_landing_order(df, fmt) if landing_order else df
 
 

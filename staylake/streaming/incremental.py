@@ -13,6 +13,8 @@ lake root, so a restart resumes after the last committed micro-batch:
 * Overbooking alerts keep every room's earlier stays in a table partitioned
   by batch; each batch's alerts and stays are written to partitions of that
   batch id, so replaying a batch after a failure rewrites, never duplicates.
+* The current state of bookings is a table in versions. Each batch leaves its
+  latest row per booking; what is new is then merged into the next version.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators import cleaning, overlaps
 from staylake.schemas import INGESTION_DATE, SOURCE_FILE, SOURCE_ROW, TABLES
+from staylake.sources.versions import new_version, publish, published
 
 
 # By default the file source ignores files a week older than the newest one it has seen; backfills are older.
@@ -165,3 +168,39 @@ def overbooking_alerts_stream(spark: SparkSession, landing_dir: str, root: str,
             raise
         return spark.createDataFrame([], "room_id string, booking_id_1 string, booking_id_2 string, "
                                          "overlap_start date, overlap_end date")
+
+
+def booking_current_state_stream(spark: SparkSession, landing_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Keeps one row per booking while bookings arrive: the cleaned row that landed last, whatever the order of arrival.
+
+    A batch is first reduced to its latest row per booking, which goes to a folder of the batch's own. Merging keeps the
+    row that landed last, so it gives the same table in any order and any number of times: a batch repeated after a stop changes
+    nothing, nor do copies. The changes since the last published table are merged into a new version of it when the stream
+    has caught up. Until then, and after a stop, readers find the version before.
+    """
+    table, changes = f"{root}/silver_stream/current_bookings", f"{root}/silver_stream/booking_changes"
+    bookings = cleaning.clean_bookings(landing_stream(spark, landing_dir, "bookings", max_files))
+
+    def collect_changes(batch: DataFrame, batch_id: int) -> None:
+        (cleaning.keep_last(batch, ["booking_id"]).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changes))
+
+    _run(bookings.writeStream.foreachBatch(collect_changes)
+         .option("checkpointLocation", f"{root}/_streams/booking_current_state")
+         .trigger(availableNow=True).start())
+    current = published(spark, table)
+    merged_up_to = -1
+    if current:
+        merged_up_to = int(spark.read.text(f"{current}/merged_up_to").first()[0])
+    new = spark.read.parquet(changes).filter(F.col("batch_id") > merged_up_to)
+    last_batch = new.agg(F.max("batch_id")).first()[0]
+    if last_batch is not None:
+        rows = new.drop("batch_id")
+        if current:
+            rows = rows.unionByName(spark.read.parquet(f"{current}/rows"))
+        version = new_version(table)
+        cleaning.keep_last(rows, ["booking_id"]).write.parquet(f"{version}/rows")
+        spark.createDataFrame([(str(last_batch),)], "batch string").coalesce(1).write.text(f"{version}/merged_up_to")
+        publish(spark, version)
+        current = version
+    return spark.read.parquet(f"{current}/rows")

@@ -149,7 +149,7 @@ def test_csv_landing_order_survives_many_splits(spark, tmp_path):
     (landing / "customers.csv").write_text("\n".join(lines) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df = read_raw(spark, str(landing), "customers", fmt="csv")
+        df = read_raw(spark, str(landing), "customers", fmt="csv", multi_line=False)
         assert df.rdd.getNumPartitions() > 5
         ordered = [r.first_name for r in df.orderBy(SOURCE_FILE, SOURCE_ROW).collect()]
         kept = {r.customer_id: r.first_name for r in cleaning.clean_customers(df).collect()}
