@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.config import dataset_root, materialize
-from staylake.operators import cleaning, kpis, overlaps, quality, stats
+from staylake.operators import cleaning, kpis, overlaps, quality, reassign, stats
 from staylake.plans import layers, mart
 from staylake.schemas import TABLES, silver_columns
 from staylake.sources.lake import write_layer, read_layer
@@ -142,6 +142,32 @@ def overbooking_conflict_groups(spark: SparkSession, tables_dir: str) -> DataFra
     return overlaps.conflict_groups(overbooking_alerts(spark, tables_dir))
 
 
+def latest_bookings(spark, tables_dir):
+    """One Silver row per booking id: the one that landed last."""
+    return cleaning.keep_last(silver_bookings(spark, tables_dir), ["booking_id"])
+
+
+def room_reassignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A free room of the same hotel and type for every clashing stay that can't keep its own."""
+    rooms = silver_rooms(spark, tables_dir)
+    return reassign.reassign_rooms(reassign.room_stays(latest_bookings(spark, tables_dir), rooms), rooms)
+
+
+def revenue_by_stay_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue spread evenly over the nights of each stay."""
+    return kpis.revenue_by_stay_night(silver_bookings(spark, tables_dir))
+
+
+def revpar_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per available room and average daily rate per hotel and month."""
+    return kpis.revpar_by_hotel_month(latest_bookings(spark, tables_dir), silver_rooms(spark, tables_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers with more than one non-cancelled booking per year and country."""
+    return kpis.customer_repeat_rate(latest_bookings(spark, tables_dir), silver_customers(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 def table_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

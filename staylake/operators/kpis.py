@@ -7,7 +7,7 @@ every map task followed by a final aggregate after the shuffle, so hot keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import columns as C
@@ -153,12 +153,6 @@ def payment_reconciliation_by_booking(bookings: DataFrame, payments: DataFrame)
     )
 
 
-__all__ = [
-    "KPI_NAMES", "daily_revenue", "cancellation_rate_by_source", "collection_rate_by_hotel",
-    "customer_value", "kpi_summary", "payment_reconciliation_by_booking", "booking_hotels",
-]
-
-
 def hotel_occupancy_by_night(bookings: DataFrame, rooms: DataFrame, status: str = STATUS_CONFIRMED) -> DataFrame:
     """Rooms occupied per hotel and night, against the rooms the hotel owns.
 
@@ -185,3 +179,64 @@ def hotel_occupancy_by_night(bookings: DataFrame, rooms: DataFrame, status: str
             .select("hotel_id", "night", "occupied_rooms", "rooms",
                     (F.col("occupied_rooms").cast("double") * F.lit(100.0) / F.col("rooms")).alias("occupancy_pct"))
             .orderBy("hotel_id", "night"))
+
+
+def revenue_by_stay_night(bookings: DataFrame, status: str = STATUS_CONFIRMED) -> DataFrame:
+    """Revenue and bookings per night, with each amount in equal shares over the nights of its stay.
+
+    A stay without a known night counts whole on its check-in date. Each stay, however long, adds two rows: what starts to count on its
+    first night, and the same taken off on its check-out date. Running sums over the dates then give every night's value.
+    The shares are exact decimals, so that what is taken off leaves nothing behind.
+    """
+    nights = F.greatest(F.coalesce(F.datediff("checkout_date", "checkin_date"), F.lit(1)), F.lit(1))
+    stays = bookings.filter((F.col("status") == F.lit(status)) & F.col("checkin_date").isNotNull()).select(
+        "checkin_date", nights.alias("nights"), (F.coalesce("total_amount", F.lit(0)) / nights.cast("decimal(10,0)")).cast("decimal(30,16)").alias("share"))
+    begins = stays.select(F.col("checkin_date").alias("date"), "share", F.lit(1).alias("bookings"))
+    ends = stays.select(F.date_add("checkin_date", F.col("nights")).alias("date"), -F.col("share"), F.lit(-1))
+    changes = begins.union(ends).groupBy("date").agg(F.sum("share").alias("share"), F.sum("bookings").alias("bookings"))
+    # One row per date at most is left here, whatever the number of bookings.
+    by_date = Window.orderBy("date")
+    running = changes.select("date", F.sum("share").over(by_date).cast("double").alias("gross_revenue"),
+                             F.sum("bookings").over(by_date).alias("bookings_count"), F.lead("date").over(by_date).alias("next"))
+    return (running.filter("bookings_count > 0")
+            .select(F.explode(F.sequence("date", F.date_sub("next", 1))).alias("date"), "gross_revenue", "bookings_count").orderBy("date"))
+
+
+def room_nights_by_month(bookings: DataFrame, status: str = STATUS_CONFIRMED) -> DataFrame:
+    """One row per stay and calendar month that it touches: the booking's columns, ``month`` (its first day) and ``month_nights``.
+
+    Stays have the given status, a hotel and at least one night; they run from check-in to the night before check-out.
+    """
+    stays = bookings.filter((F.col("status") == F.lit(status)) & F.col("hotel_id").isNotNull() & (F.col("checkin_date") < F.col("checkout_date")))
+    months = F.sequence(F.trunc("checkin_date", "month"), F.date_sub("checkout_date", 1), F.expr("interval 1 month"))
+    return stays.withColumn("month", F.explode(months)).withColumn("month_nights", F.datediff(
+        F.least("checkout_date", F.add_months("month", 1)), F.greatest("checkin_date", "month")).cast("long"))
+
+
+def revpar_by_hotel_month(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per hotel and month: revenue, room-nights sold and available, average daily rate and revenue per available room.
+
+    ``bookings`` has one current row per booking. Amounts are spread evenly over a stay's nights. The hotel is the booking's own.
+    """
+    nights = F.datediff("checkout_date", "checkin_date")
+    revenue = F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0)) * F.col("month_nights") / nights
+    sold = room_nights_by_month(bookings).groupBy("hotel_id", "month").agg(F.sum(revenue).alias("revenue"), F.sum("month_nights").alias("room_nights_sold"))
+    owned = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("_rooms"))
+    days = F.dayofmonth(F.last_day("month"))
+    return (sold.join(owned, "hotel_id", "left")
+            .withColumn("room_nights_available", F.coalesce(F.col("_rooms") * days, F.lit(0)).cast("long"))
+            .select("hotel_id", "month", "revenue", "room_nights_sold", "room_nights_available",
+                    (F.col("revenue") / F.col("room_nights_sold")).alias("adr"), C.ratio_or_zero("revenue", "room_nights_available").alias("revpar"))
+            .orderBy("hotel_id", "month"))
+
+
+def customer_repeat_rate(bookings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per check-in year and country: customers with a booking that isn't cancelled, those with more than one, and their share.
+
+    ``bookings`` has one current row per booking, ``customers`` one per customer. Bookings are counted per customer before the join.
+    """
+    valid = F.coalesce(F.col("status") != F.lit(STATUS_CANCELLED), F.lit(True)) & F.col("checkin_date").isNotNull() & F.col("customer_id").isNotNull()
+    counted = bookings.filter(valid).groupBy("customer_id", F.year("checkin_date").alias("year")).agg(F.count(F.lit(1)).alias("_bookings"))
+    return (counted.join(customers.select("customer_id", "country").filter("country is not null"), "customer_id")
+            .groupBy("year", "country").agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_bookings") > 1).alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")).orderBy("year", "country"))

@@ -6,17 +6,18 @@ zero-night stay strictly inside another does.
 
 The pair search is output-sensitive instead of comparing every two stays of a
 room: in any overlapping pair, the later check-in falls on a night of the
-earlier stay. So each stay is exploded into its nights and joined on
-(room, night) with the stays that check in that night. Every match is then an
-overlap (up to two edge cases the filter settles), and no room is ever held
-in one task as a whole. Exact copies of a stay are collapsed with a count
-before the join and the count is expanded after it, so a stay repeated a
-million times costs one row in the join rather than a million squared pairs.
+earlier stay. Time is cut into buckets of 1, 8, 64, ... days. A stay lies in one
+or two buckets of the smallest size that is at least as long as the stay, be it
+a night or a century, and is joined on (room, bucket) with the stays that check
+in there. No room is ever held in one task as a whole. Exact copies of a stay
+are collapsed with a count before the join and the count is expanded after it,
+so a stay repeated a million times costs one row in the join rather than a
+million squared pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.config import materialize
@@ -36,40 +37,51 @@ def collapse_stays(bookings: DataFrame, room: str = "room_id", key: str = "booki
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _nights(stays: DataFrame, prefix: str) -> DataFrame:
-    """One row per night a stay covers, keyed by (room, night)."""
-    return (stays.filter(F.col("checkout_date") > F.col("checkin_date"))
-            .select("room_id",
-                    F.col("booking_id").alias(f"{prefix}_id"),
-                    F.col("checkin_date").alias(f"{prefix}_in"),
-                    F.col("checkout_date").alias(f"{prefix}_out"),
-                    F.col("copies").alias(f"{prefix}_copies"),
-                    F.explode(F.sequence(F.col("checkin_date"),
-                                         F.date_sub(F.col("checkout_date"), 1))).alias("night")))
-
-
-def _arrivals(stays: DataFrame, prefix: str) -> DataFrame:
-    """Each stay keyed by (room, its check-in night)."""
-    return stays.select("room_id",
-                        F.col("booking_id").alias(f"{prefix}_id"),
-                        F.col("checkin_date").alias(f"{prefix}_in"),
-                        F.col("checkout_date").alias(f"{prefix}_out"),
-                        F.col("copies").alias(f"{prefix}_copies"),
-                        F.col("checkin_date").alias("night"))
-
-
-def stay_pairs(covering: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Overlapping pairs between collapsed stays: ``covering`` stays (exploded into nights)
+# Lengths of the time buckets in days; the last one holds any stay between two dates that Spark can store.
+BUCKET_DAYS = [8 ** i for i in range(9)]
+
+
+def _buckets(stays: DataFrame, prefix: str) -> DataFrame:
+    """The one or two buckets of its own size that each stay lies in, keyed by (room, size, bucket)."""
+    first, last = F.unix_date("checkin_date"), F.unix_date("checkout_date") - 1
+    size = F.lit(BUCKET_DAYS[-1])
+    for days in reversed(BUCKET_DAYS[:-1]):
+        size = F.when(last - first < days, F.lit(days)).otherwise(size)
+    return (stays.filter(F.col("checkout_date") > F.col("checkin_date")).withColumn("size", size)
+            .select("room_id", "size", *_renamed(prefix),
+                    F.explode(F.sequence(F.floor(first / F.col("size")), F.floor(last / F.col("size")))).alias("bucket")))
+
+
+def _arrivals(stays: DataFrame, prefix: str, longest: Column) -> DataFrame:
+    """Each stay keyed by (room, size, bucket of its check-in), for every bucket size up to that of the longest stay."""
+    sizes = F.array(*[F.lit(days) for days in BUCKET_DAYS])
+    return (stays.select("room_id", *_renamed(prefix), F.explode(sizes).alias("size")).filter(F.col("size") < longest * 8)
+            .withColumn("bucket", F.floor(F.unix_date(f"{prefix}_in") / F.col("size"))))
+
+
+def _renamed(prefix: str) -> list[Column]:
+    return [F.col("booking_id").alias(f"{prefix}_id"), F.col("checkin_date").alias(f"{prefix}_in"),
+            F.col("checkout_date").alias(f"{prefix}_out"), F.col("copies").alias(f"{prefix}_copies")]
+
+
+def longest_stay(stays: DataFrame) -> Column:
+    """Nights of the longest stay, as a scalar."""
+    return F.coalesce(stays.agg(F.max(F.datediff("checkout_date", "checkin_date"))).scalar(), F.lit(0))
+
+
+def stay_pairs(covering: DataFrame, arriving: DataFrame, longest: Column | None = None) -> DataFrame:
+    """Overlapping pairs between collapsed stays: ``covering`` stays (in their time buckets)
     against ``arriving`` stays (keyed by check-in). Returns each unordered pair of
     distinct booking ids once, with both copy counts, before expansion.
 
     A pair whose two stays start the same day is found in both directions; only
     the direction whose covering id is the smaller one is kept.
     """
-    a = _nights(covering, "a")
-    b = _arrivals(arriving, "b")
-    return (a.join(b, ["room_id", "night"])
-            .filter((F.col("a_id") != F.col("b_id"))
+    a = _buckets(covering, "a")
+    b = _arrivals(arriving, "b", longest_stay(covering) if longest is None else longest)
+    return (a.join(b, ["room_id", "size", "bucket"])
+            .filter((F.col("a_id") != F.col("b_id")) & (F.col("b_in") >= F.col("a_in"))
+                    & (F.col("b_in") < F.col("a_out"))
                     & (F.col("a_in") < F.col("b_out")) & (F.col("a_out") > F.col("b_in"))
                     & ((F.col("a_in") < F.col("b_in")) | (F.col("a_id") < F.col("b_id"))))
             .select("room_id",
@@ -95,7 +107,7 @@ def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     booking repeated in the input yields its pairs once per repeated row.
     """
     stays = collapse_stays(bookings)
-    return expand_copies(stay_pairs(stays, stays))
+    return expand_copies(stay_pairs(stays, stays, longest_stay(bookings)))
 
 
 def conflict_groups(alerts: DataFrame) -> DataFrame:
