@@ -103,6 +103,15 @@ def materialize(df):
     return table
 
 
+def is_stored(table) -> bool:
+    """Whether the files of a table that ``materialize`` returned are still there."""
+    path = _MATERIALIZED.get(table)
+    if path is None:
+        return False
+    target, fs = _hadoop_path(table.sparkSession, path)
+    return fs.exists(target)
+
+
 def release(*tables) -> None:
     """Deletes tables that ``materialize`` returned, once nothing reads them any more."""
     for table in tables:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.config import dataset_root, materialize
+from staylake.config import dataset_root, is_stored, materialize, release
 from staylake.operators import cleaning, kpis, overlaps, quality, reassign, stats
 from staylake.plans import layers, mart
 from staylake.schemas import TABLES, silver_columns
 from staylake.sources.lake import write_layer, read_layer
-from staylake.sources.landing import read_raw
+from staylake.sources.landing import input_fingerprint, read_raw
 from staylake.streaming import incremental
 
 
@@ -206,14 +206,26 @@ def training_rows_of(spark, tables_dir):
     return mart.training_rows(mart.booking_features(mart_rows(spark, tables_dir)))
 
 
-def filtered_rows(spark, tables_dir, exact: bool = True):
-    """IQR-filtered training rows over materialized training rows.
+# Training rows written in this process, by session, folder and state of its files.
+_TRAINING_ROWS: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def stored_training_rows(spark, tables_dir) -> DataFrame:
+    """The training rows as a table, written once for every state of the input files and shared by all jobs of this process.
 
-    The training rows are written once as a reliable checkpoint: the quartile
-    subquery, the filter and every later pass of a statistics job then read
-    them instead of running the four-table join again.
+    Dates are parsed and the four tables joined for the first job only. Changed files give a new table, and the old one is deleted.
     """
-    return mart.iqr_filter(materialize(training_rows_of(spark, tables_dir)), exact=exact)
+    key = (spark.sparkContext.applicationId, tables_dir, input_fingerprint(spark, tables_dir))
+    if key not in _TRAINING_ROWS or not is_stored(_TRAINING_ROWS[key]):
+        for old in [k for k in _TRAINING_ROWS if k[:2] == key[:2]]:
+            release(_TRAINING_ROWS.pop(old))
+        _TRAINING_ROWS[key] = materialize(training_rows_of(spark, tables_dir))
+    return _TRAINING_ROWS[key]
+
+
+def filtered_rows(spark, tables_dir, exact: bool = True):
+    """IQR-filtered training rows. The quartiles, the filter and every later pass of a job read the stored training rows."""
+    return mart.iqr_filter(stored_training_rows(spark, tables_dir), exact=exact)
 
 
 def booking_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

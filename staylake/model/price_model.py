@@ -10,7 +10,6 @@ of the stored ``PipelineModel``, so a reloaded model scores raw feature rows.
 from __future__ import annotations
 
 import json
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
@@ -25,8 +24,6 @@ from staylake.plans.mart import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 
 PREDICTION = "predicted_price"
 FEATURES = "features"
-# Version of the stored model's folder layout (encoding pipeline, forests, configuration).
-STORAGE_LAYOUT = 2
 
 
 @dataclass
@@ -67,12 +64,16 @@ def _standardize_stage(train: DataFrame, numeric: list[str], categorical: list[s
     """
     aggs = []
     for c in numeric:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n_{c}"), F.sum(x).alias(f"x_{c}"), F.sum(x * x).alias(f"xx_{c}")]
     row = train.agg(*aggs).first()
     exprs = []
     for c in numeric:
-        mean = row[f"m_{c}"] if row[f"m_{c}"] is not None else 0.0
-        sd = row[f"s_{c}"] if row[f"s_{c}"] not in (None, 0.0) else 1.0
+        # Sums of whole numbers are exact, so they don't depend on the order of the rows.
+        n = row[f"n_{c}"] or 1
+        mean = (row[f"x_{c}"] or 0.0) / n
+        sd = max((row[f"xx_{c}"] or 0.0) / n - mean * mean, 0.0) ** 0.5
+        sd = sd if sd > 1e-9 * abs(mean) else 1.0
         exprs.append(f"coalesce((CAST(`{c}` AS DOUBLE) - ({mean!r})) / ({sd!r}), 0.0) AS `{c}__z`")
     exprs += [f"CAST(`{c}` AS STRING) AS `{c}__s`" for c in categorical]
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
@@ -116,7 +117,7 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
     """Fits the encoding, then grows the forest on the encoded training rows (target as double).
 
     Training rows are laid out in partitions of about ``rows_per_partition``
-    rows. The trees are grown as ``forests`` smaller forests over the same
+    rows, by their values alone, so that any order of the rows gives the same model. The trees are grown as ``forests`` smaller forests over the same
     cached rows, with seeds ``seed``, ``seed + 1``, ... Together they are one
     forest of ``num_trees`` trees. The number of cores only decides how many of
     them grow at once.
@@ -129,7 +130,8 @@ def fit_price_model(train: DataFrame, config: ModelConfig | None = None,
     n = labelled.count()
     cores = spark.sparkContext.defaultParallelism
     parts = max(1, -(-n // params.rows_per_partition))
-    rows = labelled.repartition(parts).persist()
+    values = [*config.combined, "_label"]
+    rows = labelled.repartition(parts, *values).sortWithinPartitions(*values).persist()
     encoded = None
     try:
         encoder = Pipeline(stages=encoding_stages(rows, config)).fit(rows)
@@ -215,22 +217,11 @@ def save_model(model: PriceModel, path: str) -> None:
 
     with ThreadPoolExecutor(max_workers=max(1, len(model.forests))) as pool:
         list(pool.map(write, range(len(model.forests))))
-    cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests),
-           "layout": STORAGE_LAYOUT, "model_id": uuid.uuid4().hex}
+    cfg = {**asdict(model.config), "combined": model.config.combined, "forests": len(model.forests)}
     spark.createDataFrame([(json.dumps(cfg),)], "config string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/config")
 
 
-def stored_config(spark: SparkSession, path: str) -> dict | None:
-    """The stored model's configuration record, or None when there is no readable model."""
-    try:
-        return json.loads(spark.read.text(f"{path}/config").first()[0])
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or isinstance(exc, ValueError):
-            return None
-        raise
-
-
 def load_model(spark: SparkSession, path: str) -> PriceModel:
     cfg = json.loads(spark.read.text(f"{path}/config").first()[0])
     config = ModelConfig(numeric=cfg["numeric"], categorical=cfg["categorical"], target=cfg["target"])

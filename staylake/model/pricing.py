@@ -2,28 +2,32 @@
 
 Each job takes a SparkSession and the folder of raw landing tables. Training
 uses the IQR-filtered training rows split 80/20 by booking id. The model, its
-column configuration and its metrics record are stored under the lake root of
-that input folder; evaluation and scoring jobs reload the stored model and
-train one first only if none is stored yet.
+column configuration and its metrics record are stored together, as one version
+under the lake root of that input folder, which is published once it is complete.
+Evaluation jobs reload the published model and train one first only if there is
+none yet; ``stored_model_scoring`` and ``price_rate_card`` never train.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake import jobs
 from staylake.config import dataset_root, materialize
+from staylake.functions.columns import season_of_month
 from staylake.model import evaluation as ev
-from staylake.model.price_model import (FEATURES, PREDICTION, STORAGE_LAYOUT, ForestParams, ModelConfig,
-                                        PriceModel, feature_importance, fit_price_model, load_model, save_model,
-                                        score, stored_config)
+from staylake.model.price_model import (FEATURES, PREDICTION, ForestParams, ModelConfig, PriceModel,
+                                        feature_importance, fit_price_model, load_model, save_model, score)
 from staylake.operators import stats
 from staylake.operators.cleaning import select_available
 from staylake.plans import mart
 from staylake.sources.lake import read_layer, write_layer
 from staylake.sources.landing import input_fingerprint
+from staylake.sources.versions import new_version, publish, published
 
 SCORED_COLUMNS = ["booking_id", "customer_id", "hotel_id", "room_id", "total_amount", "predicted_price",
                   "price_difference", "price_difference_pct", "duration_of_stay", "booking_month", "season"]
@@ -38,7 +42,7 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _metrics_path(spark, tables_dir):
-    return f"{model_path(spark, tables_dir)}/metrics"
+    return f"{published(spark, model_path(spark, tables_dir))}/metrics"
 
 
 def _scored(model, rows: DataFrame) -> DataFrame:
@@ -71,12 +75,13 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
     rows = jobs.split_rows(spark, tables_dir).persist()
     try:
         model = fit_price_model(rows.filter(F.col("split") == "train"), config, params)
-        path = model_path(spark, tables_dir)
-        save_model(model, path)
+        version = new_version(model_path(spark, tables_dir))
+        save_model(model, version)
         scored = materialize(_scored(model, rows))
         metrics = ev.regression_metrics(scored, "total_amount", PREDICTION).persist()
         record = _metrics_record(spark, metrics, feature_importance(model))
-        record.write.mode("overwrite").parquet(f"{path}/metrics")
+        record.write.parquet(f"{version}/metrics")
+        publish(spark, version)
         metrics.unpersist()
     finally:
         rows.unpersist()
@@ -90,52 +95,45 @@ def train_and_store(spark: SparkSession, tables_dir: str, params: ForestParams |
                      F.col("test_mae").alias("mae")))).alias("m")).select("m.*")
 
 
-# Models loaded in this process and their scored rows, by session and model folder. An entry is
-# used only while the stored model's id is unchanged; retraining stores a new id.
-_LOADED: dict[tuple[str, str], tuple[str, PriceModel]] = {}
-_SCORED: dict[tuple, DataFrame] = {}
+# Models loaded in this process and their scored rows, by session and version folder.
+_LOADED: dict[tuple[str, str], PriceModel] = {}
+_SCORED: dict[tuple[str, str], DataFrame] = {}
 
 
-def _stored_id(spark: SparkSession, path: str) -> str | None:
-    cfg = stored_config(spark, path)
-    if not cfg or cfg.get("layout") != STORAGE_LAYOUT:
-        return None
-    try:
-        spark.read.parquet(f"{path}/metrics").schema
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return None
-    return cfg.get("model_id")
+class NoStoredModel(LookupError):
+    """No price model has been trained on the tables as they are now."""
+
+
+def published_model(spark: SparkSession, tables_dir: str) -> PriceModel:
+    """The published model for this input; raises ``NoStoredModel`` if there is none."""
+    version = published(spark, model_path(spark, tables_dir))
+    if version is None:
+        raise NoStoredModel(f"no price model is stored for {tables_dir}; run price_model_training first")
+    key = (spark.sparkContext.applicationId, version)
+    if key not in _LOADED:
+        _LOADED[key] = load_model(spark, version)
+    return _LOADED[key]
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> PriceModel:
-    """The stored model for this input; trains and stores one first if there is none."""
-    path = model_path(spark, tables_dir)
-    model_id = _stored_id(spark, path)
-    if model_id is None:
+    """The published model for this input; trains and publishes one first if there is none."""
+    try:
+        return published_model(spark, tables_dir)
+    except NoStoredModel:
         train_and_store(spark, tables_dir)
-        model_id = _stored_id(spark, path)
-    key = (spark.sparkContext.applicationId, path)
-    cached = _LOADED.get(key)
-    if cached and cached[0] == model_id:
-        return cached[1]
-    model = load_model(spark, path)
-    _LOADED[key] = (model_id, model)
-    return model
+        return published_model(spark, tables_dir)
 
 
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filtered rows with their split and the stored model's prediction, scored once per stored model.
+    """Filtered rows with their split and the published model's prediction, scored once per version.
 
     The scored rows are materialized as a table in the checkpoint folder:
     evaluation jobs read them several times (quantiles, then aggregates), and
     the forest runs over the rows once for every job of this process that
-    evaluates the same stored model.
+    evaluates the same model.
     """
     model = stored_model(spark, tables_dir)
-    loaded = (spark.sparkContext.applicationId, model_path(spark, tables_dir))
-    key = (*loaded, _LOADED[loaded][0])
+    key = (spark.sparkContext.applicationId, published(spark, model_path(spark, tables_dir)))
     if key not in _SCORED:
         _SCORED[key] = materialize(_scored(model, jobs.split_rows(spark, tables_dir)))
     return _SCORED[key]
@@ -168,8 +166,8 @@ def price_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reloads the stored model and scores every feature row whose numeric inputs are all known."""
-    model = stored_model(spark, tables_dir)
+    """Reloads the published model and scores every feature row whose numeric inputs are all known. Trains nothing."""
+    model = published_model(spark, tables_dir)
     rows = mart.booking_features(jobs.mart_rows(spark, tables_dir))
     known = F.lit(True)
     for c in model.config.numeric:
@@ -177,6 +175,32 @@ def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(model, rows.filter(known)).select("booking_id", PREDICTION)
 
 
+def price_rate_card(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2026, 1, 1), last_day: dt.date = dt.date(2026, 12, 31),
+                    nights: tuple[int, ...] = (1, 3, 7), days_in_advance: int = 30) -> DataFrame:
+    """Predicted prices of whole stays for every offer, check-in day from ``first_day`` to ``last_day`` and length of stay.
+
+    Offers are the hotels' kinds of room (type and occupancy), booked or not. Trains nothing. The model sees only a day's month and
+    whether it is a weekend, so each such combination is scored once and its price joined to the days.
+    """
+    model = published_model(spark, tables_dir)
+    rooms, hotels = jobs.silver_rooms(spark, tables_dir), jobs.silver_hotels(spark, tables_dir)
+    offers = (rooms.select("hotel_id", "room_type_desc", "max_occupancy").filter("max_occupancy is not null").distinct()
+              .join(hotels.select("hotel_id", "stars", F.col("country").alias("hotel_country")).filter("stars is not null"), "hotel_id"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("checkin_date"))
+    calendar = days.select("checkin_date", *mart.calendar_features(F.col("checkin_date")))
+    # A null country is a value of its own here, so the rooms' attributes are joined as one text.
+    look = F.to_json(F.struct("room_type_desc", "max_occupancy", "stars", "hotel_country")).alias("look")
+    offers = materialize(offers.select("*", look))
+    kinds = offers.select("look", "room_type_desc", "max_occupancy", "stars", "hotel_country").distinct()
+    for name, values in (("booking_month", range(1, 13)), ("is_weekend", (0, 1)), ("duration_of_stay", sorted(set(nights)))):
+        kinds = kinds.select("*", F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
+    priced = score(model, kinds.withColumns({"season": season_of_month("booking_month"), "days_in_advance": F.lit(days_in_advance)}))
+    dated = priced.select("look", "booking_month", "is_weekend", F.col("duration_of_stay").alias("nights"), PREDICTION).join(
+        F.broadcast(calendar), ["booking_month", "is_weekend"])
+    return offers.select("hotel_id", "room_type_desc", "max_occupancy", "look").join(dated, "look").select(
+        "hotel_id", "room_type_desc", "max_occupancy", "checkin_date", "nights", PREDICTION)
+
+
 def model_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encoded input vector of every filtered row, as an array of doubles, with its split."""
     model = stored_model(spark, tables_dir)

@@ -13,7 +13,7 @@ the flagship hotel's. Inner joins drop null keys before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import columns as C
@@ -51,20 +51,27 @@ def booking_mart(bookings: DataFrame, rooms: DataFrame, hotels: DataFrame, custo
     return b.join(r, "room_id").join(h, "hotel_id").join(c, "customer_id").select(*MART_COLUMNS)
 
 
+def calendar_features(checkin: Column) -> list[Column]:
+    """The inputs of the price model that follow from the check-in date alone."""
+    month = F.month(checkin)
+    return [month.alias("booking_month"), F.when(C.weekday_monday0(checkin) >= 5, F.lit(1)).otherwise(F.lit(0)).alias("is_weekend"),
+            C.season_of_month(month).alias("season")]
+
+
 def booking_features(mart: DataFrame) -> DataFrame:
     """Stay, calendar, season, lead-time and per-night price features of every mart row."""
     cin, cout = F.col("checkin_date"), F.col("checkout_date")
     duration = F.datediff(cout, cin)
-    month = F.month(cin)
+    month, weekend, season = calendar_features(cin)
     return mart.select(
         "booking_id", "customer_id", "hotel_id", "room_id", "status", "nights", "total_amount", "room_type_desc",
         "max_occupancy", "stars", "hotel_country",
         duration.alias("duration_of_stay"),
-        month.alias("booking_month"),
+        month,
         F.quarter(cin).alias("booking_quarter"),
         C.weekday_monday0(cin).alias("day_of_week_checkin"),
-        F.when(C.weekday_monday0(cin) >= 5, F.lit(1)).otherwise(F.lit(0)).alias("is_weekend"),
-        C.season_of_month(month).alias("season"),
+        weekend,
+        season,
         F.datediff(cin, F.col("created_at")).alias("days_in_advance"),
         F.when(duration != 0, F.col("total_amount").cast("double") / duration.cast("double"))
         .alias("price_per_night"),
