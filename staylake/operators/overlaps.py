@@ -6,10 +6,9 @@ zero-night stay strictly inside another does.
 
 The pair search is output-sensitive instead of comparing every two stays of a
 room: in any overlapping pair, the later check-in falls on a night of the
-earlier stay. Time is cut into buckets of 1, 8, 64, ... days. A stay lies in one
-or two buckets of the smallest size that is at least as long as the stay, be it
-a night or a century, and is joined on (room, bucket) with the stays that check
-in there. No room is ever held in one task as a whole. Exact copies of a stay
+earlier stay. Time is cut into buckets of 8 days, and into larger ones for very
+long stays, so that a stay lies in a few buckets, be it a night or a century. It
+is joined on (room, bucket) with the stays that check in there. No room is ever held in one task as a whole. Exact copies of a stay
 are collapsed with a count before the join and the count is expanded after it,
 so a stay repeated a million times costs one row in the join rather than a
 million squared pairs.
@@ -37,25 +36,25 @@ def collapse_stays(bookings: DataFrame, room: str = "room_id", key: str = "booki
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-# Lengths of the time buckets in days; the last one holds any stay between two dates that Spark can store.
-BUCKET_DAYS = [8 ** i for i in range(9)]
+# Lengths of the time buckets in days. A stay takes the shortest of which 64 are enough for it; the last one does for any two dates.
+BUCKET_DAYS = [8, 512, 32_768, 2_097_152]
 
 
 def _buckets(stays: DataFrame, prefix: str) -> DataFrame:
-    """The one or two buckets of its own size that each stay lies in, keyed by (room, size, bucket)."""
+    """The buckets that each stay lies in, keyed by (room, size, bucket)."""
     first, last = F.unix_date("checkin_date"), F.unix_date("checkout_date") - 1
     size = F.lit(BUCKET_DAYS[-1])
-    for days in reversed(BUCKET_DAYS[:-1]):
-        size = F.when(last - first < days, F.lit(days)).otherwise(size)
+    for days, longer in reversed(list(zip(BUCKET_DAYS, BUCKET_DAYS[1:]))):
+        size = F.when(last - first < longer, F.lit(days)).otherwise(size)
     return (stays.filter(F.col("checkout_date") > F.col("checkin_date")).withColumn("size", size)
             .select("room_id", "size", *_renamed(prefix),
                     F.explode(F.sequence(F.floor(first / F.col("size")), F.floor(last / F.col("size")))).alias("bucket")))
 
 
-def _arrivals(stays: DataFrame, prefix: str, longest: Column) -> DataFrame:
-    """Each stay keyed by (room, size, bucket of its check-in), for every bucket size up to that of the longest stay."""
-    sizes = F.array(*[F.lit(days) for days in BUCKET_DAYS])
-    return (stays.select("room_id", *_renamed(prefix), F.explode(sizes).alias("size")).filter(F.col("size") < longest * 8)
+def _arrivals(stays: DataFrame, prefix: str, longest: int) -> DataFrame:
+    """Each stay keyed by (room, size, bucket of its check-in), for every bucket size that stays of up to ``longest`` nights take."""
+    sizes = [days for days in BUCKET_DAYS if days == BUCKET_DAYS[0] or longest > days]
+    return (stays.select("room_id", *_renamed(prefix), F.explode(F.array(*[F.lit(days) for days in sizes])).alias("size"))
             .withColumn("bucket", F.floor(F.unix_date(f"{prefix}_in") / F.col("size"))))
 
 
@@ -64,12 +63,12 @@ def _renamed(prefix: str) -> list[Column]:
             F.col("checkout_date").alias(f"{prefix}_out"), F.col("copies").alias(f"{prefix}_copies")]
 
 
-def longest_stay(stays: DataFrame) -> Column:
-    """Nights of the longest stay, as a scalar."""
-    return F.coalesce(stays.agg(F.max(F.datediff("checkout_date", "checkin_date"))).scalar(), F.lit(0))
+def longest_stay(stays: DataFrame) -> int:
+    """Nights of the longest stay; 0 if there is none."""
+    return stays.agg(F.max(F.datediff("checkout_date", "checkin_date"))).first()[0] or 0
 
 
-def stay_pairs(covering: DataFrame, arriving: DataFrame, longest: Column | None = None) -> DataFrame:
+def stay_pairs(covering: DataFrame, arriving: DataFrame) -> DataFrame:
     """Overlapping pairs between collapsed stays: ``covering`` stays (in their time buckets)
     against ``arriving`` stays (keyed by check-in). Returns each unordered pair of
     distinct booking ids once, with both copy counts, before expansion.
@@ -78,7 +77,7 @@ def stay_pairs(covering: DataFrame, arriving: DataFrame, longest: Column | None
     the direction whose covering id is the smaller one is kept.
     """
     a = _buckets(covering, "a")
-    b = _arrivals(arriving, "b", longest_stay(covering) if longest is None else longest)
+    b = _arrivals(arriving, "b", longest_stay(covering))
     return (a.join(b, ["room_id", "size", "bucket"])
             .filter((F.col("a_id") != F.col("b_id")) & (F.col("b_in") >= F.col("a_in"))
                     & (F.col("b_in") < F.col("a_out"))
@@ -106,8 +105,8 @@ def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     booking_id_1 < booking_id_2 in text order; all four dates must be known; a
     booking repeated in the input yields its pairs once per repeated row.
     """
-    stays = collapse_stays(bookings)
-    return expand_copies(stay_pairs(stays, stays, longest_stay(bookings)))
+    stays = materialize(collapse_stays(bookings))
+    return expand_copies(stay_pairs(stays, stays))
 
 
 def conflict_groups(alerts: DataFrame) -> DataFrame:

@@ -27,14 +27,54 @@ def _quantile_expr(column: str, probs: list[float], exact: bool) -> Column:
     return F.percentile_approx(v, [float(p) for p in probs], APPROX_ACCURACY).cast("array<double>")
 
 
+# Half the width, in ranks as a share of all rows, of the range around a quantile that is sorted to find it. Over twice the sketch's error.
+RANK_MARGIN = 3e-4
+
+
+def _selected_quantiles(df: DataFrame, column: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of a whole column, found by rank: only values close to a quantile are kept apart and sorted.
+
+    A sketch of bounded size gives a narrow range of values around every quantile. One more pass counts the rows in each range by
+    value, and those between two ranges as a whole. Running sums over these counts then lead to the row at each rank.
+    """
+    order = sorted(range(len(probs)), key=lambda i: probs[i])
+    around = [min(max(probs[i] + side * RANK_MARGIN, 0.0), 1.0) for i in order for side in (-1, 1)]
+    rows = df.select(F.col(column).cast("double").alias("v")).filter("v is not null")
+    edges = rows.agg(F.percentile_approx("v", around, APPROX_ACCURACY).alias("edges")).first()["edges"]
+    if edges is None:
+        return rows.agg(F.collect_list("v").alias("q")).select(F.nullif("q", F.array().cast("array<double>")).alias("q"))
+    v, close = F.col("v"), F.lit(False)
+    stretch = F.lit(len(probs))
+    for i in reversed(range(len(probs))):
+        close = F.when(v < edges[2 * i], False).when(v <= edges[2 * i + 1], True).otherwise(close)
+        stretch = F.when(v <= edges[2 * i + 1], F.lit(i)).otherwise(stretch)
+    counts = rows.select("v", stretch.alias("stretch"), F.when(close, v).alias("value")).groupBy("stretch", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("least"), F.max("v").alias("most"))
+    upto = F.sum("n").over(Window.orderBy("least", "most").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = counts.select("least", "most", (upto - F.col("n")).alias("start"), upto.alias("stop"), F.sum("n").over(Window.partitionBy()).alias("total"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("stop")), F.when(rank == F.col("start"), F.col("least")).otherwise(F.col("most"))))
+
+    found = []
+    for p in probs:
+        place = (F.col("total") - 1) * F.lit(float(p))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        found.append(F.when(low == high, low).otherwise((1 - part) * low + part * high))
+    return counts.agg(F.when(F.count(F.lit(1)) > 0, F.array(*found)).alias("q"))
+
+
 def quantiles(df: DataFrame, column: str, probs: list[float], exact: bool = True,
               by: list[str] | None = None) -> DataFrame:
     """Quantiles of a column as an array ``q`` (one row, or one per group of ``by``).
 
-    Exact quantiles interpolate linearly at position p*(n-1); the aggregate
-    keeps a count per distinct value, so its memory grows with the number of
-    distinct values, not rows. Approximate ones use a fixed-size sketch.
+    Exact quantiles interpolate linearly at position p*(n-1). Those of a whole
+    column are selected by rank; those per group keep a count per distinct value
+    of the group. Approximate ones use a fixed-size sketch.
     """
+    if exact and not by:
+        return _selected_quantiles(df, column, probs)
     agg = [_quantile_expr(column, probs, exact).alias("q")]
     return df.groupBy(*(by or [])).agg(*agg)
 

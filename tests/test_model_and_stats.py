@@ -180,3 +180,14 @@ def test_select_available_ignores_missing(spark):
     from staylake.operators.cleaning import select_available
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     assert select_available(df, ["b", "country", "a"]).columns == ["b", "a"]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 999, 30_000])
+def test_exact_quantiles_equal_those_of_all_values(spark, n):
+    """Made-up values with ties, nulls and a long tail; more than a sketch holds exactly in the last case."""
+    probs = [0.5, 0.0, 0.25, 0.2501, 0.75, 0.99, 1.0]
+    df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.floor(F.rand(5) * 40)).otherwise(F.exp(F.randn(7) * 3)).alias("x")).union(
+        spark.range(2).select(F.lit(None).cast("double"))).persist()
+    found = stats.quantiles(df, "x", probs).first()["q"]
+    assert found == pytest.approx(df.agg(F.percentile("x", F.array(*map(F.lit, probs)))).first()[0], rel=1e-12)
+    assert stats.quantiles(df.filter("x is null"), "x", probs).first()["q"] is None
