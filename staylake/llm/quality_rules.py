@@ -19,7 +19,9 @@ MAX_REPEAT_PERCENT = 30
 WINDOW = 8
 
 # Each learned measure with the distance from the upper quartile that is always allowed.
-SLACK = {"symbol_share": 0.10, "dup_line_share": 0.50, "repeat_share": 0.30, "word_length": 4.0}
+SLACK = {"symbol_share": 0.10, "dup_line_share": 0.05, "repeat_share": 0.05, "word_length": 4.0}
+# Any text may repeat one line, in short texts too, where that is a large share: what is counted, and how much of it is free.
+FREE = {"dup_line_share": ("n_dup_lines", 1), "repeat_share": ("n_repeat_words", 40)}
 
 
 def _bind(value: Column, body) -> Column:
@@ -102,7 +104,8 @@ def quality_rules(docs: DataFrame, min_texts: int = 200, spread: float = 3.0) ->
     """One row per document with its counts, ``base_failed`` and ``kept``.
 
     A document is kept if it passes the base rules and none of its measures exceeds its group's upper quartile
-    by more than ``spread`` interquartile ranges (or the measure's fixed slack, if larger). Groups with fewer
+    by more than ``spread`` interquartile ranges (or the measure's small fixed slack, if larger). One repeated line
+    is always allowed. Groups with fewer
     than ``min_texts`` usable texts use their language's figures, then the corpus's. A null or blank text fails
     the base rules; null languages and sources are groups of their own; other columns of ``docs`` are ignored.
     """
@@ -115,6 +118,7 @@ def quality_rules(docs: DataFrame, min_texts: int = 200, spread: float = 3.0) ->
                       "repeat_share": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words")}))
     limits = learned_limits(measured, min_texts, spread)
     joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    broken = F.array_compact(F.array(*[F.when(F.col(m) > F.col(f"max_{m}"), F.lit(m)) for m in SLACK]))
+    over_free = {m: F.col(count) > free for m, (count, free) in FREE.items()}
+    broken = F.array_compact(F.array(*[F.when((F.col(m) > F.col(f"max_{m}")) & over_free.get(m, F.lit(True)), F.lit(m)) for m in SLACK]))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.size(broken) == 0)).alias("kept"), broken.alias("broken_rules"))

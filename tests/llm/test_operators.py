@@ -47,6 +47,18 @@ def test_quality_limits_follow_the_group(spark):
     assert kept[0] == (True,) and kept[300] == (False,) and kept[400] == (True,)
 
 
+def test_repetition_is_judged_by_what_a_source_usually_repeats(spark):
+    """Texts made up for the test: a clean source, and one that repeats a quarter of its words."""
+    text = lambda i, n: [" ".join(f"{i}w{j}x{k}" for k in range(12)) for j in range(n)]
+    repetitive = lambda i: "\n".join([*(lines := text(i, 25)), *(f"again {x}" for x in lines[:4])])
+    doubled = lambda i: "\n".join(x for line in text(i, 4) for x in [line[:30]] * 2 + [line[30:] + f" {line[::-1]} of its own"] * 1)
+    rows = [(i, "\n".join(text(i, 25)), "xx", "clean") for i in range(300)] + [(500 + i, repetitive(i), "xx", "chorus") for i in range(300)]
+    rows += [(300, repetitive(300), "xx", "clean"), (301, doubled(301), "xx", "clean"), (302, "\n".join([*text(302, 9), *text(302, 1)]), "xx", "clean")]
+    found = by_id(quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "base_failed", "kept", "broken_rules")
+    assert all(found[i][1] for i in [*range(300), 302, *range(500, 800)])
+    assert found[300] == (False, False, ["repeat_share"]) and found[301] == (False, False, ["dup_line_share"])
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates(docs, texts, width):
     found = by_id(near_duplicates(docs, width, 80), "n_shingles", "component_id")
