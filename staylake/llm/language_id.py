@@ -24,9 +24,7 @@ NO_LANGUAGE = "und"
 CALIBRATION_PERCENT = 20
 CACHED_WORDS = 300_000
 MODEL_WORDS = 100_000
-# Word characters that are numbers, such as superscripts, fractions and Roman numerals, aren't letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +128,10 @@ def _text_costs(model: CharModels, texts: list[str | None], kept: dict[str, int]
     new = [w for w in distinct if w not in kept]
     if new:
         kept.update(zip(new, range(len(kept), len(kept) + len(new))))
-        scores = np.column_stack([model.word_scores(new), [len(w) + 1 for w in new]]).astype(np.float32)
+        # The pattern also finds numbers such as superscripts, fractions and Roman numerals. They aren't letters and don't count.
+        letters = [w if w.isalpha() else "".join(c for c in w if c.isalpha()) for w in new]
+        scores = np.column_stack([model.word_scores(letters), [len(w) + 1 for w in letters]]).astype(np.float32)
+        scores[[i for i, w in enumerate(letters) if not w]] = 0
         table[0] = np.concatenate([table[0][:len(kept) - len(new)], scores])
     of_text = np.repeat(np.arange(len(texts)), [len(words) for words in found])
     rows = table[0][np.fromiter((kept[w] for words in found for w in words), np.int64, len(of_text))]
