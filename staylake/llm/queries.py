@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.exact_dedup import exact_duplicates
 from staylake.llm.language_id import identify_languages, train_language_models
+from staylake.llm.license_scan import scan_licenses
 from staylake.llm.line_dedup import remove_shared_blocks
 from staylake.llm.near_dedup import near_duplicates
 from staylake.llm.packing import pack_documents
@@ -86,3 +87,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     found = score_toxicity(docs, learn_toxicity(docs, labels.filter(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), *found.columns[1:])
+
+
+def source_file_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence of every file of all code repositories, which are the top folders of the paths."""
+    files = spark.read.parquet(f"{tables_dir.rstrip('/')}/source_files.parquet")
+    return scan_licenses(files.select("file_id", F.concat_ws("/", "repo", "path").alias("path"), "text"))

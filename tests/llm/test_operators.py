@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staylake.llm.exact_dedup import exact_duplicates
 from staylake.llm.language_id import identify_languages, train_language_models
 from staylake.llm.license_scan import scan_licenses
-from staylake.llm.license_templates import TEMPLATES
+from staylake.llm.license_templates import NOTICES, TITLES
 from staylake.llm.line_dedup import patience_blocks, remove_shared_blocks
 from staylake.llm.near_dedup import near_duplicates
 from staylake.llm.packing import pack_documents, packing_plan
@@ -230,12 +230,30 @@ def test_common_words_do_not_hide_a_notice(spark):
 @pytest.mark.parametrize("mark", ["# ", " * ", "// "])
 def test_wrapped_notices_above_code(spark, mark):
     code = "\n".join(f"value_{i} = compute_{i}(first_{i}, second_{i})" for i in range(60))
-    notices = {name: max(TEMPLATES[name], key=len) for name in ("GPL-3.0", "BSD-3-Clause", "MIT")}
+    notices = NOTICES
     rows = [(name, "\n".join([f"{mark}Copyright the authors", mark, *(mark + x for x in textwrap.wrap(text, 60)), code])) for name, text in notices.items()]
     found = scan_licenses(spark.createDataFrame(rows + [("none", code)], "path string, text string")).collect()
     assert {r["path"]: r["license"] for r in found} == {name: name for name in notices} | {"none": None}
 
 
+def test_related_licenses_are_told_apart(spark):
+    """File headers made up for the test."""
+    expected = {name: f"# Copyright 2020 Some Authors. This file is under\n# the {titles[0]}; see the licence\n# file.\n\ncode()" for name, titles in TITLES.items()}
+    expected |= {f"{name} as a title": f"{titles[0].replace(', v', chr(10) + 'V').upper()}\r\n\r\nCopyright (c) 2020 Some Authors" for name, titles in TITLES.items()}
+    expected |= {"GPL-2.0 OR MIT": "// spdx-license-identifier: gpl-2.0-or-later or\n// mit\ncode()", "Apache-2.0 AND LicenseRef-House": "SPDX-License-Identifier: Apache-2.0 AND LicenseRef-House"}
+    odd = {"a": "# unlike the MIT License, this needs no key", "b": "GNU General Public License, version 1", "c": "GNU Lesser General Public License, version 2"}
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(list((expected | odd).items()), "path string, text string")).collect()}
+    assert found == {name: name.removesuffix(" as a title") for name in expected} | dict.fromkeys(odd)
+
+
+def test_files_do_not_inherit_past_an_unknown_license(spark):
+    rows = [(1, "r/LICENSE", "MIT License"), (2, "r/x.py", ""), (3, "r/lib/COPYING", "House rules: ask first."), (4, "r/lib/a/y.py", None),
+            (5, "s/LICENSE-MIT", "MIT License"), (6, "s/LICENSE-APACHE", "Apache License\nVersion 2.0"), (7, "s/z.py", "code")]
+    found = {r["file_id"]: (r["license"], r["found_in"]) for r in scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert found == {1: ("MIT", "r/LICENSE"), 2: ("MIT", "r/LICENSE"), 3: ("unknown", "r/lib/COPYING"), 4: ("unknown", "r/lib/COPYING"),
+                     5: ("MIT", "s/LICENSE-MIT"), 6: ("Apache-2.0", "s/LICENSE-APACHE"), 7: ("Apache-2.0 OR MIT", "s/LICENSE-APACHE")}
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules, near_duplicates, exact_duplicates, remove_repeated_bytes, remove_shared_blocks, lambda d: score_texts(d, d),
     lambda d: mix_sources(d.select("doc_id", "source", word_count(F.col("text")).alias("size"))), lambda d: pack_documents(d, RANKS),
