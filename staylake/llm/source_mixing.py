@@ -1,14 +1,16 @@
 """Mixing sources to target token weights by entropy balancing.
 
 Every document gets a rate, the number of times the mix takes it. Among all rates that meet each source's token
-target, the chosen ones stay closest to the documents' prior rates in relative entropy over tokens. Their form is
-an exponential tilt of the prior, one multiplier exponent per source, found by Newton steps on the convex dual. The steps
-run over all sources at once as aggregations. Rates are then rounded to whole copies so that the rounding errors of
-a source cancel.
+target, the chosen ones stay closest to the documents' prior rates in relative entropy over documents. So as few documents as
+possible are dropped or repeated, and long ones give way first. A rate is the prior times exp(tilt * size), with one tilt per
+source, found by Newton steps on the convex dual. The steps run over all sources at once as aggregations. Rates are then
+rounded to whole copies so that the rounding errors of a source cancel.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,37 +46,55 @@ def weighted_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
 
 
 def balanced_rates(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES, tolerance: float = 1e-9,
-                   max_steps: int = 50) -> DataFrame:
-    """source, prior, rate: rate = min(max_copies, prior * exp(tilt of the source)), meeting the source's target."""
-    cells = materialize(sizes.groupBy("source", "prior").agg(F.sum("size").alias("tokens")))
-    tilts = materialize(targets.select(F.col("source").alias("_source"), "target", F.lit(0.0).alias("tilt")))
-    raised = F.col("prior") * F.exp("tilt")
-    rate = F.least(F.lit(float(max_copies)), raised)
+                   max_steps: int = 100) -> DataFrame:
+    """source, prior, size, n (documents) and rate = min(max_copies, prior * exp(tilt * size)), with the tilt that meets the source's target.
+
+    Newton's steps are kept between the highest tilt known to take too little and the lowest known to take too much.
+    """
+    cells = materialize(sizes.groupBy("source", "prior", "size").agg(F.count(F.lit(1)).alias("n")))
+    unknown, infinite = F.lit(None).cast("double"), F.lit(float("inf"))
+    full = F.col("target") >= max_copies * F.col("source_size") * (1 - tolerance)
+    tilts = materialize(targets.select(F.col("source").alias("_source"), "target", F.when(full, infinite).otherwise(0.0).alias("tilt"),
+                                       unknown.alias("low"), unknown.alias("high"), F.lit(0.0).alias("error")))
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+    raised = F.log("prior") + F.when(F.col("size") > 0, F.col("tilt") * F.col("size")).otherwise(0.0)
+    limit = F.lit(math.log(max_copies))
+    rate = F.when(raised < limit, F.exp(raised)).otherwise(float(max_copies))
+    tokens = F.col("n") * F.col("size") * rate
+    # Sums of decimals don't depend on the order of the rows, so reruns give the same rates.
+    exact_sum = lambda x, digits: F.sum(x.cast(f"decimal(32,{digits})")).cast("double")
     for _ in range(max_steps):
-        sums = (cells.join(tilts, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source", "target", "tilt")
-                .agg(F.sum(F.col("tokens") * rate).alias("taken"),
-                     F.sum(F.when(raised < max_copies, F.col("tokens") * raised).otherwise(0.0)).alias("slope")))
-        # Newton's step for log(taken) = log(target); without a slope every rate is at its limit already.
-        step = F.when((F.col("slope") > 0) & (F.col("target") > 0),
-                      F.col("taken") / F.col("slope") * F.log(F.col("target") / F.col("taken"))).otherwise(0.0)
-        stepped = materialize(sums.select("_source", "target", (F.col("tilt") + step).alias("tilt"), F.abs(step).alias("moved")))
+        sums = cells.join(tilts, of_source).groupBy("_source", "target", "tilt", "low", "high").agg(
+            exact_sum(tokens, 12).alias("taken"), exact_sum(F.when(raised < limit, tokens * F.col("size")).otherwise(0.0), 6).alias("slope"))
+        error = F.when((F.col("target") > 0) & (F.col("tilt") < infinite), F.abs(F.col("taken") / F.col("target") - 1)).otherwise(0.0)
+        bounds = sums.withColumns({"error": error, "low": F.when(F.col("taken") < F.col("target"), F.col("tilt")).otherwise(F.col("low")),
+                                   "high": F.when(F.col("taken") > F.col("target"), F.col("tilt")).otherwise(F.col("high"))})
+        # Newton's step for log(taken) = log(target).
+        newton = F.col("tilt") + F.try_divide("taken", "slope") * F.log(F.try_divide("target", "taken"))
+        inside = (newton > F.coalesce("low", -infinite)) & (newton < F.coalesce("high", infinite))
+        following = F.when(F.col("error") <= tolerance, F.col("tilt")).when(inside, newton).otherwise(
+            F.coalesce((F.col("low") + F.col("high")) / 2, F.col("tilt")))
+        stepped = materialize(bounds.select("_source", "target", following.alias("tilt"), "low", "high", "error"))
         release(tilts)
         tilts = stepped
-        if (tilts.agg(F.max("moved")).first()[0] or 0.0) <= tolerance:
+        if (tilts.agg(F.max("error")).first()[0] or 0.0) <= tolerance:
             break
-    return cells.join(tilts, F.col("source").eqNullSafe(F.col("_source"))).select("source", "prior", rate.alias("rate"))
+    return cells.join(tilts, of_source).select("source", "prior", "size", "n", rate.alias("rate"))
 
 
-def _whole_copies(cells: pd.DataFrame) -> pd.DataFrame:
+def _whole_copies(max_copies: int):
     """Copies for one source's cells of equal size and rate, largest first, carrying each rounding error to the next."""
-    cells = cells.sort_values(["size", "prior"], ascending=[False, True], kind="stable").reset_index(drop=True)
-    owed, extra = 0.0, []
-    for size, n, rate in zip(cells["size"], cells["n"], cells["rate"]):
-        owed += size * n * (rate - int(rate))
-        more = min(int(n), max(0, round(owed / size))) if size and rate > int(rate) else 0
-        owed -= more * size
-        extra.append(more)
-    return cells.assign(copies=cells["rate"].astype("int64"), extra=extra)[["source", "prior", "size", "rate", "copies", "extra"]]
+    def plan(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["size", "prior"], ascending=[False, True], kind="stable").reset_index(drop=True)
+        owed, copies = 0.0, []
+        for size, n, rate in zip(cells["size"], cells["n"], cells["rate"]):
+            owed += size * n * rate
+            copies.append(min(int(n) * max_copies, max(0, round(owed / size))) if size else 0)
+            owed -= copies[-1] * size
+        copies = pd.Series(copies, dtype="int64")
+        return cells.assign(copies=copies // cells["n"], extra=copies % cells["n"])[["source", "prior", "size", "rate", "copies", "extra"]]
+
+    return plan
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -87,13 +107,10 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, max_copies: i
     prior = F.col("prior").cast("double") if "prior" in docs.columns else F.lit(1.0)
     sizes = materialize(docs.select("doc_id", "source", F.col("size").cast("long").alias("size"), prior.alias("prior")))
     targets = weighted_targets(sizes, max_copies=max_copies) if targets is None else targets
-    rates = balanced_rates(sizes, targets, max_copies)
     same = lambda a, b, names: [a[n].eqNullSafe(b[n]) for n in names]
-    counts = sizes.groupBy("source", "prior", "size").agg(F.count(F.lit(1)).alias("n"))
-    cells = counts.join(rates, same(counts, rates, ["source", "prior"])).select(counts["*"], rates["rate"])
     source = dict(docs.dtypes)["source"]
-    plan = cells.groupBy("source").applyInPandas(
-        _whole_copies, f"source {source}, prior double, size long, rate double, copies long, extra long")
+    plan = balanced_rates(sizes, targets, max_copies).groupBy("source").applyInPandas(
+        _whole_copies(max_copies), f"source {source}, prior double, size long, rate double, copies long, extra long")
     plan = plan.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     ranked = rank_within(sizes, ["source", "prior", "size"], ["doc_id"])
     copies = F.when(ranked["size"] > 0, plan["copies"] + (ranked["rank"] < plan["extra"]).cast("long")).otherwise(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import textwrap
@@ -108,6 +109,20 @@ def test_mixing_respects_prior_rates_and_limits(spark):
     assert {round(r["rate"], 6) for r in mixed.select("rate").distinct().collect()} == {3.0, 1.0}
 
 
+def test_mixing_changes_as_few_documents_as_possible(spark):
+    """Rates are an exponential tilt by size: the same exponent per token for every document of a source below the limit."""
+    rows = [(i, source, size) for i, (source, size) in enumerate((s, n) for s in ("less", "more") for n in [0, 1, 5, 5, 40, 300, 1000, 20_000] * 20)]
+    total = 20 * 21_351
+    targets = spark.createDataFrame([("less", total, 0.6 * total), ("more", total, 1.7 * total)], "source string, source_size long, target double")
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), targets).collect()
+    for share in (0.6, 1.7):
+        own = [r for r in mixed if r["target"] == pytest.approx(share * total)]
+        tilts = [math.log(r["rate"]) / r["size"] for r in own if r["size"] and r["rate"] < 2.999]
+        assert len(own) == 160 and max(tilts) == pytest.approx(min(tilts), rel=1e-6) and (max(tilts) > 0) == (share > 1)
+        assert sum(r["rate"] * r["size"] for r in own) == pytest.approx(share * total)
+        assert sum(r["taken"] for r in own) == pytest.approx(share * total, abs=2)
+
+
 def test_language_model_scores(docs, texts):
     rows = by_id(score_texts(docs, docs.filter("doc_id % 5 != 1")), "n_tokens", "n_known", "train_tokens", "base_score", "score")
     expected = brute.unigram_scores(texts, [d for d in texts if d % 5 != 1])
