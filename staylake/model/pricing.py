@@ -22,6 +22,7 @@ from staylake.functions.columns import season_of_month
 from staylake.model import evaluation as ev
 from staylake.model.price_model import (FEATURES, PREDICTION, ForestParams, ModelConfig, PriceModel,
                                         feature_importance, fit_price_model, load_model, save_model, score)
+from staylake.model.tuning import compare_settings
 from staylake.operators import stats
 from staylake.operators.cleaning import select_available
 from staylake.plans import mart
@@ -151,6 +152,17 @@ def price_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_store(spark, tables_dir)
 
 
+def price_model_tuning(spark: SparkSession, tables_dir: str, settings: tuple[tuple[int, int], ...] = ((50, 8), (100, 12)), folds: int = 3,
+                       seed: int = 42, params: ForestParams | None = None) -> DataFrame:
+    """Cross-validates (trees, max_depth) settings of the price forest, the production model's always included, and names the best.
+
+    Uses the train rows only. Nothing is stored or published.
+    """
+    current = params or ForestParams()
+    train = jobs.split_rows(spark, tables_dir).filter(F.col("split") == "train")
+    return compare_settings(train, [(current.num_trees, current.max_depth), *settings], folds, seed, params=current)
+
+
 def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored metrics record of the model: six fit metrics, sample counts, importances."""
     stored_model(spark, tables_dir)

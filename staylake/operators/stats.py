@@ -178,28 +178,22 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from min to max.
 
-    Bandwidth is Scott's rule, sample deviation times n^(-1/5). Rows are first
-    reduced to distinct values with their counts (combined in every map task),
-    then each distinct value adds its weighted kernel to every grid point; the
-    per-point sums are again combined before the shuffle, so the work is
-    distinct values x points and the shuffle carries points rows per task.
+    Bandwidth is Scott's rule, sample deviation times n^(-1/5); without one the density is null. Rows are first reduced to
+    distinct values with their counts. Every task then adds up one sum per point over its values, so one row per task is shuffled.
     """
     v = F.col(column).cast("double")
-    s = _scalar_struct(df, lo=F.min(v), hi=F.max(v), n=F.count(v), sd=F.stddev_samp(v))
-    lo, hi, n = s.getField("lo"), s.getField("hi"), s.getField("n")
-    h = s.getField("sd") * F.pow(n.cast("double"), F.lit(-0.2))
-    step = F.when(F.lit(points) > 1, (hi - lo) / F.lit(float(max(points - 1, 1)))).otherwise(F.lit(0.0))
+    lo, hi, n, sd = df.agg(F.min(v), F.max(v), F.count(v), F.stddev_samp(v)).first()
+    h = (sd or 0.0) * n ** -0.2 if n else 0.0
+    grid = [lo + i * (hi - lo) / max(points - 1, 1) for i in range(points)] if n else []
+    schema = "point int, x double, density double"
+    if not h > 0:
+        return df.sparkSession.createDataFrame([(i + 1, x, None) for i, x in enumerate(grid)], schema)
     values = df.filter(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
-    i = F.col("point")
-    x = lo + (i - 1).cast("double") * step
-    z = F.try_divide(x - F.col("_v"), h)  # null without a bandwidth, and so is the density
-    contrib = (values.select("_v", "_w", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-               .groupBy("point")
-               .agg(F.sum(F.col("_w") * F.exp(-(z * z) / F.lit(2.0))).alias("_k")))
-    norm = n.cast("double") * h * F.lit(math.sqrt(2.0 * math.pi))
-    return (contrib.select(i.cast("int").alias("point"), x.alias("x"),
-                           F.when(h > 0, F.col("_k") / norm).alias("density"))
-            .orderBy("point"))
+    z = [(F.lit(x) - F.col("_v")) / F.lit(h) for x in grid]
+    sums = values.agg(*[F.sum(F.col("_w") * F.exp(-(d * d) / 2)).alias(f"_k{i}") for i, d in enumerate(z)])
+    norm = n * h * math.sqrt(2.0 * math.pi)
+    return sums.select(F.inline(F.array(*[F.struct(F.lit(i + 1).alias("point"), F.lit(x).alias("x"), (F.col(f"_k{i}") / norm).alias("density"))
+                                          for i, x in enumerate(grid)])))
 
 
 def correlations(df: DataFrame, target: str, features: list[str]) -> DataFrame:
