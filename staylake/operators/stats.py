@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,7 +181,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from min to max.
 
     Bandwidth is Scott's rule, sample deviation times n^(-1/5); without one the density is null. Rows are first reduced to
-    distinct values with their counts. Every task then adds up one sum per point over its values, so one row per task is shuffled.
+    distinct values with their counts. Every task then adds up one sum per point over its values and shuffles only these sums.
     """
     v = F.col(column).cast("double")
     lo, hi, n, sd = df.agg(F.min(v), F.max(v), F.count(v), F.stddev_samp(v)).first()
@@ -188,12 +190,21 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     schema = "point int, x double, density double"
     if not h > 0:
         return df.sparkSession.createDataFrame([(i + 1, x, None) for i, x in enumerate(grid)], schema)
+    points_at = np.array(grid)
+
+    def kernel_sums(batches):
+        sums = np.zeros(points)
+        for batch in batches:
+            values, weights = batch.column("_v").to_numpy(), batch.column("_w").to_numpy()
+            for at in range(0, len(values), 4096):
+                z = (points_at - values[at:at + 4096, None]) / h
+                sums += weights[at:at + 4096] @ np.exp(-z * z / 2)
+        yield pa.RecordBatch.from_pydict({"point": pa.array(np.arange(1, points + 1, dtype=np.int32)), "x": pa.array(points_at), "k": pa.array(sums)})
+
     values = df.filter(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
-    z = [(F.lit(x) - F.col("_v")) / F.lit(h) for x in grid]
-    sums = values.agg(*[F.sum(F.col("_w") * F.exp(-(d * d) / 2)).alias(f"_k{i}") for i, d in enumerate(z)])
     norm = n * h * math.sqrt(2.0 * math.pi)
-    return sums.select(F.inline(F.array(*[F.struct(F.lit(i + 1).alias("point"), F.lit(x).alias("x"), (F.col(f"_k{i}") / norm).alias("density"))
-                                          for i, x in enumerate(grid)])))
+    return (values.mapInArrow(kernel_sums, "point int, x double, k double").groupBy("point", "x")
+            .agg((F.sum("k") / norm).alias("density")).orderBy("point"))
 
 
 def correlations(df: DataFrame, target: str, features: list[str]) -> DataFrame:
