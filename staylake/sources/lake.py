@@ -15,6 +15,8 @@ from staylake.sources.landing import CSV_OPTIONS, read_table
 
 # CSV files can't be split between tasks, so none may grow without limit.
 CSV_ROWS_PER_FILE = 1_000_000
+# As no file is split, compressing costs no parallel reads. Each row repeats its landing file's path, which takes most of the plain text.
+CSV_COMPRESSION = "gzip"
 
 
 def layer_path(root: str, layer: str, name: str) -> str:
@@ -42,7 +44,7 @@ def write_layer(df: DataFrame, root: str, layer: str, name: str, fmt: str = "par
         observed = observed.select([F.col(c).cast("string").alias(c) for c in observed.columns])
     writer = observed.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=str(CSV_ROWS_PER_FILE))
+        writer = writer.options(**CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=str(CSV_ROWS_PER_FILE), compression=CSV_COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(layer_path(root, layer, name))

@@ -23,6 +23,15 @@ def test_values_survive_writing_and_reading(spark, scratch_dir):
     assert found == {i: (v or None, v or None) for i, v in enumerate(VALUES)}
 
 
+def test_repeated_paths_take_little_room(spark, scratch_dir):
+    path = "file:/landing/" + "reservations/" * 12 + "bookings.csv"
+    rows = spark.range(20_000).select(F.lit(path).alias("_source_file"), F.col("id").alias("_source_row"))
+    write_layer(rows, scratch_dir, "bronze", "bookings", "csv")
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(scratch_dir) for f in names]
+    assert sum(map(os.path.getsize, files)) < 20_000 * len(path) / 10
+    assert [tuple(r) for r in read_layer(spark, scratch_dir, "bronze", "bookings", "csv").orderBy("_source_row").collect()] == [(path, i) for i in range(20_000)]
+
+
 def land_as_csv(spark, source, target):
     """The tables as CSV with a line break and outer blanks in every hotel name; bookings lie in a subfolder."""
     for name in TABLES:
