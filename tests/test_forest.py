@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from staylake.model.forest import Rules, grow_forest, store_rows
+from staylake.model.forest import Rules, _samples, grow_forest, store_rows
 
 
 def test_trees_do_not_depend_on_where_their_nodes_are_split(spark):
@@ -23,3 +23,13 @@ def test_trees_do_not_depend_on_where_their_nodes_are_split(spark):
     nodes = {n[:2]: n for n in grown[0]}
     assert all(((t, 2 * i) in nodes) == ((t, 2 * i + 1) in nodes) == (n[4] > 0) for (t, i), n in nodes.items())
     assert np.log2(max(i for _, i in nodes)) < 7
+
+
+def test_rows_with_equal_inputs_are_grown_as_one(spark):
+    x = F.array((F.col("id") % 4).cast("double"), *[(F.col("id") % 3 == i).cast("double") for i in (0, 1)])
+    rows = spark.range(0, 3000, 1, 3).select(array_to_vector(x).alias("features"), (F.col("id") % 101).alias("price"))
+    data = store_rows(rows, "features", "price", 1, [2], 32)
+    samples = list(_samples(data.blocks.toArrow().to_batches(), data.inputs, 2, 7))
+    data.release()
+    assert data.distinct == 12 and all(codes.shape[1] == 12 for _, codes, _, _ in samples)
+    assert all(2700 < counts.sum() < 3300 for _, _, counts, _ in samples)

@@ -37,6 +37,12 @@ def test_metrics_of_the_stored_model(spark, sf0001, trained):
         (i + 1, *x) for i, x in enumerate(importances[:4])]
 
 
+def test_rows_scored_in_training_are_not_scored_again(spark, sf0001, monkeypatch):
+    pricing.train_and_store(spark, sf0001, SMALL)
+    monkeypatch.delattr(pricing, "score")
+    assert pricing.scored_rows(spark, sf0001).filter("predicted_price > 0").count() == jobs.iqr_filter(spark, sf0001).count()
+
+
 def test_scores_and_exported_predictions(spark, sf0001, trained):
     exported = pricing.price_model_scoring(spark, sf0001)
     assert exported.columns == pricing.SCORED_COLUMNS
