@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from staylake.model.forest import Rules, _samples, grow_forest, store_rows
+from staylake.model.forest import Forest, Rules, _samples, grow_forest, store_rows, whole_trees
 
 
 def test_trees_do_not_depend_on_where_their_nodes_are_split(spark):
@@ -33,3 +34,18 @@ def test_rows_with_equal_inputs_are_grown_as_one(spark):
     data.release()
     assert data.distinct == 12 and all(codes.shape[1] == 12 for _, codes, _, _ in samples)
     assert all(2700 < counts.sum() < 3300 for _, _, counts, _ in samples)
+
+
+def test_driver_keeps_no_trees_and_stored_forests_are_the_same(spark, scratch_dir):
+    x = F.array((F.col("id") % 40).cast("double"), *[(F.col("id") % 3 == i).cast("double") for i in (0, 1)])
+    rows = spark.range(0, 3000, 1, 3).select(array_to_vector(x).alias("features"), (F.col("id") % 101).alias("price"))
+    data = store_rows(rows, "features", "price", 1, [2], 32)
+    forest = grow_forest(data, 3, 7, Rules(max_depth=6, rows_per_task=20))
+    data.release()
+    forest.rows().write.parquet(f"{scratch_dir}/forest")
+    predicted = forest.transform(rows).agg(F.sum("prediction")).first()[0]
+    # Only importances are arrays of the forest itself; its trees are in the broadcast, which the driver has not read.
+    assert [k for k, v in vars(forest).items() if isinstance(v, (np.ndarray, pa.Table))] == ["tree_importances"] and not hasattr(forest.shared, "_value")
+    again = Forest(spark, whole_trees(spark.read.parquet(f"{scratch_dir}/forest"), data.inputs).toArrow(), data.inputs, 7)
+    assert again.table.equals(forest.table) and np.array_equal(again.importances, forest.importances) and abs(forest.importances.sum() - 1) < 1e-9
+    assert abs(again.transform(rows).agg(F.sum("prediction")).first()[0] - predicted) < 1e-6
