@@ -103,3 +103,10 @@ def test_retraining_publishes_a_whole_new_version(spark, sf0001, trained, monkey
     monkeypatch.undo()
     pricing.train_and_store(spark, sf0001, SMALL)
     assert published_versions(spark, path)[-2] == before != published(spark, path)
+
+
+def test_feature_matrix_loads_no_trees(spark, sf0001, monkeypatch):
+    pricing.train_and_store(spark, sf0001, SMALL)
+    monkeypatch.delattr(pricing, "load_model")
+    matrix = pricing.model_feature_matrix(spark, sf0001)
+    assert matrix.filter(F.size("features") > 5).count() == jobs.iqr_filter(spark, sf0001).count()
