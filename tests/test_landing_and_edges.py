@@ -8,6 +8,7 @@ import time
 
 import pytest
 
+from staylake.operators import cleaning
 from staylake.operators.stats import box_stats, kernel_density
 from staylake.plans.layers import run_bronze, run_silver
 from staylake.sources.lake import read_layer, write_if_nonempty
@@ -77,3 +78,14 @@ def test_fingerprint_follows_the_files(spark, sf0001, scratch_dir):
     os.chmod(tables, 0o755)
     os.utime(f"{tables}/bookings.parquet", (1, 1))
     assert before != input_fingerprint(spark, tables)
+
+
+def test_text_dates_are_parsed_once_however_often_a_filter_names_them(spark, capsys):
+    landed = spark.range(5).selectExpr("id", "concat('2024-01-0', id div 9 + 1) AS created_at", "concat('2024-02-0', id + 1) AS checkin_date",
+                                       "concat('2024-02-0', id div 9 + 3) AS checkout_date")
+    stays = cleaning.swap_inverted(cleaning.typed(landed, "bookings"), "checkin_date", "checkout_date")
+    known = stays.filter("datediff(checkout_date, checkin_date) > 0 AND datediff(checkin_date, created_at) >= 32")
+    known.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 3
+    assert [(r.id, str(r.checkin_date), str(r.checkout_date)) for r in known.orderBy("id").collect()] == [
+        (1, "2024-02-02", "2024-02-03"), (3, "2024-02-03", "2024-02-04"), (4, "2024-02-03", "2024-02-05")]
