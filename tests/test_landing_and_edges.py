@@ -8,6 +8,7 @@ import time
 
 import pytest
 
+from staylake.functions.columns import parse_iso_date
 from staylake.operators import cleaning
 from staylake.operators.stats import box_stats, kernel_density
 from staylake.plans.layers import run_bronze, run_silver
@@ -89,3 +90,9 @@ def test_text_dates_are_parsed_once_however_often_a_filter_names_them(spark, cap
     assert capsys.readouterr().out.count("RLIKE") == 3
     assert [(r.id, str(r.checkin_date), str(r.checkout_date)) for r in known.orderBy("id").collect()] == [
         (1, "2024-02-02", "2024-02-03"), (3, "2024-02-03", "2024-02-04"), (4, "2024-02-03", "2024-02-05")]
+
+
+def test_only_plain_dates_are_parsed(spark):
+    texts = {"2024-02-29": "2024-02-29", "0000-01-01": "0000-01-01", "2024-02-30": None, "2024-02-01\n": None, " 2024-02-01": None, "2024-2-1": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.day for r in rows.select("text", parse_iso_date("text").cast("string").alias("day")).collect()} == texts
